@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import col_of
 
-ONE_MICRO = F.expr("INTERVAL 1 MICROSECOND")
 WEEKDAYS = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY")
 # Business hours of the hourly report: the run in the overnight hour reports
 # from the evening close of the previous day to the morning open.
@@ -40,7 +39,7 @@ def _trunc_hour(t) -> Column:
 
 def _period(target, start, end_exclusive) -> Column:
     return F.struct(target.alias("target"), start.alias("period_start"),
-                    (end_exclusive - ONE_MICRO).alias("period_end"))
+                    (end_exclusive - F.expr("INTERVAL 1 MICROSECOND")).alias("period_end"))
 
 
 def _minus_months(t, n: int) -> Column:
