@@ -71,3 +71,15 @@ def write_document(doc: DataFrame, path: str) -> None:
 def lines_of(doc: DataFrame) -> DataFrame:
     """The document's lines, without line ends, in file order."""
     return ordered_lines(doc).select("line")
+
+
+def keyed_csv_documents(docs: DataFrame, rows: DataFrame, key: list[str], columns: list[str],
+                        sep: str = ",", line_end: str = CRLF) -> DataFrame:
+    """Many CSV files at once: one header per ``docs`` row, then its ``rows``.
+
+    ``docs`` holds one row per file (so a file without rows still gets its
+    header); the result keeps ``key`` beside each line.
+    """
+    heads = docs.select(*key, *_doc(0, F.lit(header_line(columns, sep)), line_end))
+    body = rows.select(*key, *_doc(1, csv_line(rows, columns, sep), line_end))
+    return heads.unionByName(body)
