@@ -12,6 +12,7 @@ what the last committed version already contains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.sources import fs
 
@@ -90,3 +91,76 @@ class TableStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class VersionedTable(TableStore):
+    """A versioned table that starts from an existing table (``base``).
+
+    Until the first version is written, reads return ``base``; the first
+    merge or replace writes a full new version, so the base is never copied
+    or changed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        super().__init__(spark, root)
+        self.base = base
+
+    def read(self) -> DataFrame:
+        if self.current_version() is None and self.base is not None:
+            return self.base
+        return super().read()
+
+    def exists(self) -> bool:
+        return self.base is not None or super().exists()
+
+
+class AppendTable:
+    """An append-only table: an existing table plus rows appended under ``root``.
+
+    Appends are ordinary Spark append writes, each committed as a whole by
+    the job commit; reads stack the base and every committed append.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None,
+                 schema: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = base
+        self.schema = schema
+
+    def _has_rows(self) -> bool:
+        return fs.exists(self.spark, f"{self.root}/_SUCCESS")
+
+    def exists(self) -> bool:
+        return self.base is not None or self._has_rows()
+
+    def create(self, schema: str | None = None) -> bool:
+        """Create the table empty on first use; no change when it exists."""
+        if self.exists():
+            return False
+        schema = schema or self.schema
+        self.spark.createDataFrame([], schema).write.mode("append").parquet(self.root)
+        return True
+
+    def read(self) -> DataFrame:
+        parts = []
+        if self.base is not None:
+            parts.append(self.base)
+        if self._has_rows():
+            added = self.spark.read.parquet(self.root)
+            if parts:
+                added = added.select(*[added[c].cast(parts[0].schema[c].dataType) for c in parts[0].columns])
+            parts.append(added)
+        if not parts:
+            if self.schema:
+                return self.spark.createDataFrame([], self.schema)
+            raise FileNotFoundError(f"table {self.root} does not exist")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def append(self, df: DataFrame) -> None:
+        if self.base is not None:
+            df = df.select(*[F.col(c).cast(self.base.schema[c].dataType) for c in self.base.columns])
+        df.write.mode("append").parquet(self.root)
