@@ -196,3 +196,55 @@ def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("rows_passed", F.lit(0)).cast("bigint").alias("rows_passed"),
                     F.coalesce("rows_failed", F.lit(0)).cast("bigint").alias("rows_failed"),
                     F.coalesce("_l", F.lit(False)).alias("loaded")))
+
+
+_B = """(SELECT TRY_CAST(trim(example_id) AS BIGINT) AS example_id, event_category, event_text, account_ref,
+    CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(amount AS DECIMAL(18,2)) END AS amount,
+    CASE WHEN regexp_full_match(event_time, '[0-9]{14}') THEN try_strptime(event_time, '%Y%m%d%H%M%S') END AS event_time,
+    file_name, file_modified, line_number
+  FROM event_rows WHERE line_number > 1 AND field_count = 6 AND regexp_full_match(trim(example_id), '[0-9]+'))"""
+_DATA = "example_id, event_category, event_text, account_ref, amount, event_time"
+_INSERTED = f"SELECT {_DATA}, TIMESTAMP '2025-01-02 00:00:00' AS inserted_on, file_name AS source_data, " \
+            "CAST(NULL AS TIMESTAMP) AS updated_on, CAST(NULL AS VARCHAR) AS updated_by"
+
+
+def _latest(key: str) -> str:
+    return (f"(SELECT * FROM {_B} QUALIFY row_number() OVER (PARTITION BY {key} "
+            "ORDER BY file_modified DESC, file_name DESC, line_number DESC) = 1)")
+
+
+def _upsert_sql(match: str, key: str) -> str:
+    cols = ", ".join(f"CASE WHEN l.example_id IS NOT NULL THEN l.{c} ELSE t.{c} END AS {c}"
+                     for c in EVENT_FIELDS)
+    return f"""
+  WITH l AS {_latest(key)}
+  SELECT {cols}, t.inserted_on, t.source_data,
+         CASE WHEN l.example_id IS NOT NULL THEN TIMESTAMP '2025-01-02 00:00:00' ELSE t.updated_on END AS updated_on,
+         CASE WHEN l.example_id IS NOT NULL THEN 'SYSTEM' ELSE t.updated_by END AS updated_by
+  FROM event_store t LEFT JOIN l ON {match}
+  UNION ALL
+  {_INSERTED} FROM l WHERE NOT EXISTS (SELECT 1 FROM event_store t WHERE {match})"""
+
+
+LOAD_APPEND_SQL = f"SELECT * FROM event_store UNION ALL {_INSERTED} FROM {_B}"
+LOAD_REPLACE_SQL = f"{_INSERTED} FROM {_B}"
+LOAD_UPSERT_SQL = _upsert_sql("t.example_id = l.example_id", "example_id")
+LOAD_UPSERT_COMPOSITE_SQL = _upsert_sql(
+    "t.example_id IS NOT DISTINCT FROM l.example_id AND t.account_ref IS NOT DISTINCT FROM l.account_ref",
+    "example_id, account_ref")
+ALIGN_TO_TARGET_SQL = f"SELECT {_DATA} FROM {_B}"
+STAMP_AUDIT_COLUMNS_SQL = f"""
+  WITH l AS {_latest('example_id')},
+  m AS (SELECT example_id, min(inserted_on) AS ins, arg_min(source_data, inserted_on) AS src
+        FROM event_store WHERE example_id IS NOT NULL GROUP BY example_id)
+  SELECT l.example_id, m.example_id IS NOT NULL AS matched,
+    CASE WHEN m.example_id IS NOT NULL THEN m.ins ELSE TIMESTAMP '2025-01-02 00:00:00' END AS inserted_on,
+    CASE WHEN m.example_id IS NOT NULL THEN m.src ELSE l.file_name END AS source_data,
+    CASE WHEN m.example_id IS NOT NULL THEN TIMESTAMP '2025-01-02 00:00:00' END AS updated_on,
+    CASE WHEN m.example_id IS NOT NULL THEN 'SYSTEM' END AS updated_by
+  FROM l LEFT JOIN m ON l.example_id = m.example_id"""
+LOAD_CREATE_SQL = """
+  SELECT * FROM (VALUES (1, 'example_id', 'bigint'), (2, 'event_category', 'string'), (3, 'event_text', 'string'),
+    (4, 'account_ref', 'string'), (5, 'amount', 'decimal(18,2)'), (6, 'event_time', 'timestamp_ntz'),
+    (7, 'inserted_on', 'timestamp_ntz'), (8, 'source_data', 'string'), (9, 'updated_on', 'timestamp_ntz'),
+    (10, 'updated_by', 'string')) v(position, column_name, data_type)"""
