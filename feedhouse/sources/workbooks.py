@@ -50,7 +50,7 @@ def _cell(ref: str, v) -> str:
         return f'<c r="{ref}" t="b"><v>{int(v)}</v></c>'
     if isinstance(v, (int, float)) and not isinstance(v, bool):
         return f'<c r="{ref}"><v>{v}</v></c>'
-    text = escape(str(v))
+    text = escape(str(v), {"\r": "&#13;"})
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -131,3 +131,30 @@ def first_sheet_rows(data: bytes) -> list[list]:
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
     return rows
+
+
+def _sheet_reader(columns: list[str], skip: int):
+    import pandas as pd
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                name = path.rsplit("/", 1)[-1]
+                for row in first_sheet_rows(bytes(content))[skip:]:
+                    values = [None if v in (None, "") else v for v in row[:len(columns)]]
+                    values += [None] * (len(columns) - len(values))
+                    out.append([name, *values])
+            yield pd.DataFrame(out, columns=["workbook", *columns], dtype=object)
+    return parse
+
+
+def read_workbooks(spark, paths, columns: list[str], skip: int = 1):
+    """First sheet of every workbook, ``skip`` rows dropped, columns bound by position.
+
+    Each workbook is opened by the task that reads it (a sheet is bounded by
+    the format's row limit).
+    """
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    schema = "workbook string, " + ", ".join(f"{c} string" for c in columns)
+    return files.mapInPandas(_sheet_reader(columns, skip), schema)
