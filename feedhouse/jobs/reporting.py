@@ -42,14 +42,14 @@ def filter_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Every region of the period with its total and rank (null region included)."""
-    cats = reports.category_totals(reports.filter_period(sales(spark, folder), PERIOD_START, PERIOD_END))
-    return reports.rank_regions(reports.region_totals(cats)).select("region", "total_sales", "region_rank")
+    _, ranks = reports.ranked_categories(sales(spark, folder), PERIOD_START, PERIOD_END)
+    return ranks.select("region", "total_sales", "region_rank")
 
 
 def join_region_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Category totals of non-null regions with their region rank, no cut."""
-    cats = reports.category_totals(reports.filter_period(sales(spark, folder), PERIOD_START, PERIOD_END))
-    return reports.join_region_ranks(cats, reports.rank_regions(reports.region_totals(cats)))
+    cats, ranks = reports.ranked_categories(sales(spark, folder), PERIOD_START, PERIOD_END)
+    return reports.join_region_ranks(cats, ranks)
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:

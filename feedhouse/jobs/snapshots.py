@@ -52,8 +52,8 @@ def number_review_rows(spark: SparkSession, folder: str) -> DataFrame:
 def assign_record_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Unique record ids above the stored maximum for the March 2024 report rows."""
     sales = read_table(spark, folder, "order_facts")
-    cats = reports.category_totals(reports.filter_period(sales, PERIOD_START, PERIOD_END))
-    rows = reports.join_region_ranks(cats, reports.rank_regions(reports.region_totals(cats)))
+    cats, ranks = reports.ranked_categories(sales, PERIOD_START, PERIOD_END)
+    rows = reports.join_region_ranks(cats, ranks)
     base = snapshots.current_max_id(snapshot_table(spark, folder))
     return snapshots.assign_record_ids(rows, base, ["region", "product_category"]) \
         .select("region", "product_category", "report_record_id")

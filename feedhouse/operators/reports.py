@@ -64,11 +64,21 @@ def join_region_ranks(categories: DataFrame, ranks: DataFrame) -> DataFrame:
             .select(*REPORT_COLUMNS))
 
 
+def ranked_categories(sales: DataFrame, start: datetime, end: datetime) -> tuple[DataFrame, DataFrame]:
+    """(category totals, region ranks) of the period, scanning the sales once.
+
+    The category aggregate (regions x categories of one period) is cached:
+    the region ranking first counts it to choose its strategy, and the report
+    joins it back, so both reuse one scan.
+    """
+    cats = category_totals(filter_period(sales, start, end)).persist()
+    return cats, rank_regions(region_totals(cats))
+
+
 def top_regions(sales: DataFrame, start: datetime, end: datetime, k: int = 5) -> DataFrame:
     """The flagship report for [start, end], keeping region ranks <= k (ties kept)."""
-    cats = category_totals(filter_period(sales, start, end))
-    ranked = join_region_ranks(cats, rank_regions(region_totals(cats)))
-    return ranked.where(F.col("region_rank") <= k)
+    cats, ranks = ranked_categories(sales, start, end)
+    return join_region_ranks(cats, ranks).where(F.col("region_rank") <= k)
 
 
 def order_report(df: DataFrame) -> DataFrame:

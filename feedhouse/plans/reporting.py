@@ -199,7 +199,7 @@ def run_times(spark: SparkSession, first_day: date, last_day: date, first_hour:
             .where(F.hour("run_time").between(first_hour, last_hour)))
 
 
-def report_by_period(sales: DataFrame, periods: DataFrame, k: int) -> DataFrame:
+def report_by_period(sales: DataFrame, periods: DataFrame, k: int, bounds=None) -> DataFrame:
     """The top-k report of many periods at once.
 
     Periods are bounded spans, so each is expanded into the hours it covers
@@ -212,6 +212,12 @@ def report_by_period(sales: DataFrame, periods: DataFrame, k: int) -> DataFrame:
                              F.date_trunc("hour", "report_end_date").cast("timestamp_ntz"),
                              F.expr("INTERVAL 1 HOUR"))).alias("_hour"))
     ts = compact_timestamp("order_date")
+    if bounds is not None:
+        # Valid compact texts sort like their times: a text range on the
+        # overall span reaches the Parquet scan.
+        lo, hi = bounds
+        sales = sales.where((F.col("order_date") >= f"{lo:%Y%m%d%H%M%S}")
+                            & (F.col("order_date") <= f"{hi:%Y%m%d%H%M%S}"))
     timed = sales.withColumn("_ts", ts).where(F.col("_ts").isNotNull()) \
         .withColumn("_hour", F.date_trunc("hour", "_ts").cast("timestamp_ntz"))
     matched = timed.join(hours, "_hour").where(
@@ -238,7 +244,8 @@ def backfill(spark: SparkSession, sales: DataFrame, store: AppendTable, spec: Re
     if missing.limit(1).count() == 0:
         return spark.createDataFrame([], "report_start_date timestamp_ntz, report_end_date timestamp_ntz, "
                                          "rows bigint, total_sales decimal(38,2)")
-    rows = report_by_period(sales, F.broadcast(missing), spec.top_k)
+    span = missing.agg(F.min("report_start_date").alias("lo"), F.max("report_end_date").alias("hi")).first()
+    rows = report_by_period(sales, F.broadcast(missing), spec.top_k, (span.lo, span.hi))
     base = snapshots.current_max_id(store.read())
     run_id = F.concat(F.lit(run_prefix + "-"), F.date_format("report_start_date", "yyyyMMddHHmmss"))
     stamped = snapshots.assign_record_ids(
