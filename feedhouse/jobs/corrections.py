@@ -187,3 +187,15 @@ SUBMIT_CORRECTIONS_SQL = """
     s.report_start_date, s.report_end_date, e.original_filename AS corrected_file, e.edited_by AS corrected_by,
     e.edited_at AS corrected_on
   FROM e JOIN s ON e.report_run_id = s.report_run_id AND e.report_record_id = s.report_record_id"""
+APPLY_CORRECTIONS_SQL = f"""
+  WITH states AS ({DECIDE_APPROVALS_SQL}),
+  req AS (SELECT s.report_run_id, s.approved_on FROM states s
+          JOIN (SELECT DISTINCT ON (report_run_id) report_run_id, restatement_file FROM approval_requests) a
+            ON a.report_run_id = s.report_run_id
+          WHERE s.approved_on IS NOT NULL AND NOT s.deleted AND NOT a.restatement_file
+            AND s.report_run_id NOT IN (SELECT report_run_id FROM report_snapshots)),
+  corr AS ({SUBMIT_CORRECTIONS_SQL})
+  SELECT corr.region, corr.product_category, corr.total_sales, corr.total_orders, corr.region_rank,
+         corr.request_id AS report_run_id, corr.report_record_id, corr.report_start_date, corr.report_end_date,
+         req.approved_on AS inserted_on
+  FROM corr JOIN req ON req.report_run_id = corr.request_id"""

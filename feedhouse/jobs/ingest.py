@@ -248,3 +248,56 @@ LOAD_CREATE_SQL = """
     (4, 'account_ref', 'string'), (5, 'amount', 'decimal(18,2)'), (6, 'event_time', 'timestamp_ntz'),
     (7, 'inserted_on', 'timestamp_ntz'), (8, 'source_data', 'string'), (9, 'updated_on', 'timestamp_ntz'),
     (10, 'updated_by', 'string')) v(position, column_name, data_type)"""
+
+_PENDING = """(SELECT l.*, coalesce(b.base, 0) + row_number() OVER (PARTITION BY lower(l.target_table)
+        ORDER BY l.data_modified, l.run_number NULLS LAST, l.data_file) AS seq
+    FROM (SELECT * FROM file_ledger WHERE stage_key IS NULL
+          QUALIFY record_id = min(record_id) OVER (PARTITION BY data_file)) l
+    LEFT JOIN (SELECT lower(target_table) AS ds, max(sequence_number) AS base FROM file_ledger GROUP BY 1) b
+      ON b.ds = lower(l.target_table))"""
+_FOLDER = """p.provider || '/' || split_part(p.data_raw_key, '/', 2) || '/' || p.target_schema || '/' || p.target_table
+    || '/' || year(d) || '/' || month(d) || '/' || day(d)"""
+_STAGE_KEY = f"""(SELECT p.*, {_FOLDER} || '/' || p.target_table || '_' || p.seq || '.parquet' AS stage_key_new,
+       {_FOLDER} || '/' || p.target_table || '_' || p.seq || '_QUARANTINE.parquet' AS quarantine_key
+    FROM (SELECT *, CASE WHEN feed_type IS NOT NULL THEN extract_end ELSE data_modified END AS d FROM {_PENDING}) p)"""
+_FAILED = """list_filter([
+    CASE WHEN example_id IS NULL THEN 'example_id is NULL' END,
+    CASE WHEN NOT coalesce(regexp_full_match(trim(example_id), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false)
+         THEN 'example_id has non-numeric values' END,
+    CASE WHEN NOT coalesce(regexp_full_match(trim(amount), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false)
+         THEN 'amount has non-numeric values' END,
+    CASE WHEN NOT coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                         THEN trim(amount) END AS DOUBLE) BETWEEN -100000 AND 100000, false)
+         THEN 'amount has values outside the range [-100000, 100000]' END,
+    CASE WHEN NOT coalesce(regexp_matches(event_time, '^[0-9]{14}$'), false)
+         THEN 'event_time has values that do not match regex: ^[0-9]{14}$' END,
+    CASE WHEN NOT coalesce(regexp_matches(account_ref, '^ACCT-[0-9]{7}$'), false)
+         THEN 'account_ref has values that do not match regex: ^ACCT-[0-9]{7}$' END
+  ], lambda x: x IS NOT NULL)"""
+_KEPT_LINES = f"""(SELECT p.data_file, p.record_id, p.seq, min(e.line_number) AS line_number,
+      arg_min(e.field_count, e.line_number) AS field_count,
+      NULLIF(e.example_id, '') AS example_id, NULLIF(e.amount, '') AS amount,
+      NULLIF(e.event_time, '') AS event_time, NULLIF(e.account_ref, '') AS account_ref
+    FROM {_PENDING} p JOIN event_rows e
+      ON e.file_name = p.data_file AND date_trunc('second', e.file_modified) = p.data_modified AND e.line_number > 1
+    GROUP BY p.data_file, p.record_id, p.seq, e.file_modified, NULLIF(e.example_id, ''), NULLIF(e.event_category, ''),
+      NULLIF(e.event_text, ''), NULLIF(e.account_ref, ''), NULLIF(e.amount, ''), NULLIF(e.event_time, ''))"""
+_CHECKED = f"""(SELECT *, CASE WHEN field_count <> 6 THEN ['row has ' || field_count || ' fields, expected 6']
+                             ELSE {_FAILED} END AS fc FROM {_KEPT_LINES})"""
+STAGE_FILES_SQL = f"""
+  SELECT data_file, line_number, seq AS sequence_number, len(fc) = 0 AS passed, fc AS failed_checks FROM {_CHECKED}"""
+WRITE_STAGE_SQL = f"""
+  SELECT k.data_file, k.seq AS sequence_number, k.stage_key_new AS stage_key, count(*) AS rows
+  FROM {_CHECKED} c JOIN {_STAGE_KEY} k ON k.record_id = c.record_id WHERE len(c.fc) = 0
+  GROUP BY ALL"""
+WRITE_QUARANTINE_SQL = f"""
+  SELECT k.data_file, k.seq AS sequence_number, k.quarantine_key, count(DISTINCT c.line_number) AS rows,
+         list_sort(list_distinct(flatten(list(c.fc)))) AS messages
+  FROM {_CHECKED} c JOIN {_STAGE_KEY} k ON k.record_id = c.record_id WHERE len(c.fc) > 0
+  GROUP BY ALL"""
+MARK_FILES_STAGED_SQL = f"""
+  SELECT k.record_id,
+    CASE WHEN r.record_id IS NULL THEN 'Empty Source' ELSE k.stage_key_new END AS stage_key,
+    TIMESTAMP '2025-01-02 00:00:00' AS staged_at, k.seq AS sequence_number,
+    CASE WHEN r.record_id IS NULL THEN true END AS loaded
+  FROM {_STAGE_KEY} k LEFT JOIN (SELECT DISTINCT record_id FROM {_KEPT_LINES}) r ON r.record_id = k.record_id"""

@@ -220,3 +220,11 @@ ASSIGN_SEQUENCE_NUMBERS_SQL = """
 MARK_FILES_LOADED_SQL = """
   SELECT record_id, CASE WHEN stage_key IS NOT NULL AND NOT coalesce(loaded, false) THEN true
                          ELSE loaded END AS loaded FROM file_ledger"""
+BUILD_ZONE_KEYS_SQL = """
+  SELECT record_id, folder || '/' || data_file AS raw_key,
+    folder || '/' || target_table || '_' || sequence_number || '.parquet' AS stage_key,
+    folder || '/' || target_table || '_' || sequence_number || '_QUARANTINE.parquet' AS quarantine_key
+  FROM (SELECT l.*, l.provider || '/' || c.connection || '/' || l.target_schema || '/' || l.target_table || '/'
+          || year(d) || '/' || month(d) || '/' || day(d) AS folder
+        FROM (SELECT *, CASE WHEN feed_type IS NOT NULL THEN extract_end ELSE data_modified END AS d FROM file_ledger) l
+        LEFT JOIN (SELECT DISTINCT provider, connection FROM feed_files) c ON c.provider = l.provider)"""

@@ -103,3 +103,23 @@ SQL_QUERY_SQL = """
   SELECT count(*) AS row_count, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales
   FROM order_facts WHERE region = 'Pell Coast'"""
 TEMPLATED_REPORT_SQL = f"SELECT *, 'run-0001' AS report_run_id FROM ({TOP_REGIONS_REPORT_SQL})"
+BACKFILL_REPORT_PERIODS_SQL = """
+  WITH runs AS (SELECT t FROM generate_series(TIMESTAMP '2024-03-01 08:15:00', TIMESTAMP '2024-03-07 20:15:00',
+                                              INTERVAL 1 HOUR) g(t) WHERE hour(t) BETWEEN 8 AND 20),
+  p AS (SELECT DISTINCT
+          CASE WHEN hour(t) = 8 THEN CAST(CAST(t AS DATE) - 1 AS TIMESTAMP) + INTERVAL 19 HOUR
+               ELSE date_trunc('hour', t - INTERVAL 2 HOUR) END AS s,
+          CASE WHEN hour(t) = 8 THEN CAST(CAST(t AS DATE) AS TIMESTAMP) + INTERVAL 7 HOUR
+               ELSE date_trunc('hour', t - INTERVAL 2 HOUR) + INTERVAL 1 HOUR END - INTERVAL 1 MICROSECOND AS e
+        FROM runs),
+  m AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM report_snapshots r
+                                          WHERE r.report_start_date = p.s AND r.report_end_date = p.e)),
+  o AS (SELECT *, try_strptime(order_date, '%Y%m%d%H%M%S') AS ts FROM order_facts
+        WHERE regexp_full_match(order_date, '[0-9]{14}')),
+  c AS (SELECT m.s, m.e, o.region, o.product_category, CAST(sum(o.sales_amount) AS DECIMAL(28,2)) AS total_sales
+        FROM m JOIN o ON o.ts BETWEEN m.s AND m.e GROUP BY ALL),
+  r AS (SELECT s, e, region, rank() OVER (PARTITION BY s, e ORDER BY sum(total_sales) DESC NULLS LAST) AS rk
+        FROM c GROUP BY s, e, region)
+  SELECT c.s AS report_start_date, c.e AS report_end_date, count(*) AS rows,
+         CAST(sum(c.total_sales) AS DECIMAL(38,2)) AS total_sales
+  FROM c JOIN r ON c.s = r.s AND c.e = r.e AND c.region = r.region WHERE r.rk <= 5 GROUP BY ALL"""

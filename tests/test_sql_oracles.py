@@ -72,6 +72,13 @@ CASES = {
     "load_upsert_composite": (ingest.load_upsert_composite, ingest.LOAD_UPSERT_COMPOSITE_SQL),
     "stamp_audit_columns": (ingest.stamp_audit_columns, ingest.STAMP_AUDIT_COLUMNS_SQL),
     "align_to_target": (ingest.align_to_target, ingest.ALIGN_TO_TARGET_SQL),
+    "stage_files": (ingest.stage_files, ingest.STAGE_FILES_SQL),
+    "write_stage": (ingest.write_stage, ingest.WRITE_STAGE_SQL),
+    "write_quarantine": (ingest.write_quarantine, ingest.WRITE_QUARANTINE_SQL),
+    "mark_files_staged": (ledger.mark_files_staged, ingest.MARK_FILES_STAGED_SQL),
+    "build_zone_keys": (ledger.build_zone_keys, ledger.BUILD_ZONE_KEYS_SQL),
+    "backfill_report_periods": (report_runs.backfill_report_periods, report_runs.BACKFILL_REPORT_PERIODS_SQL),
+    "apply_corrections": (corrections.apply_corrections, corrections.APPLY_CORRECTIONS_SQL),
 }
 
 
