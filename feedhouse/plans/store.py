@@ -25,12 +25,9 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        """Committed versions: folders whose job commit wrote ``_SUCCESS``."""
+        names = fs.glob_parents(self.spark, f"{self.root}/v=*/_SUCCESS")
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
     def current_version(self) -> int | None:
         v = self._versions()
@@ -82,15 +79,14 @@ class TableStore:
         return self.spark.read.parquet(p)
 
     def committed_notes(self) -> DataFrame | None:
-        """Notes of every committed version, stacked."""
-        parts = [self.note(v) for v in self._versions()]
-        parts = [p for p in parts if p is not None]
-        if not parts:
+        """Notes of every committed version, read in one scan."""
+        committed = set(self._versions())
+        noted = [int(n[2:]) for n in fs.glob_parents(self.spark, f"{self.root}/_notes/v=*/_SUCCESS")
+                 if n[2:].isdigit()]
+        keep = sorted(v for v in noted if v in committed)
+        if not keep:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.spark.read.parquet(*[f"{self.root}/_notes/v={v}" for v in keep])
 
 
 class VersionedTable(TableStore):

@@ -35,3 +35,12 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding files that match ``pattern`` (one listing call)."""
+    fs, p = _fs_and_path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [s.getPath().getParent().getName() for s in found]
