@@ -141,3 +141,22 @@ def test_register_rerun_registers_nothing(spark, data_dir, tmp_path):
     assert found > 0
     assert plan.register(spark, listing, controls, ledger, ingest_jobs.CLOCK).count() == 0
     assert os.path.isdir(f"{tmp_path}/ledger")
+
+
+def test_disabled_feed_moves_no_data(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    lines = read_table(spark, folder, "event_rows")
+    base = read_table(spark, folder, "file_ledger")
+    providers = [r.provider for r in base.select("provider").distinct().collect()]
+    ledger = VersionedTable(spark, f"file://{tmp_path}/ledger", base)
+    target = VersionedTable(spark, f"file://{tmp_path}/target", read_table(spark, folder, "event_store"))
+    off = frozenset(providers)
+    found = plan.register(spark, read_table(spark, folder, "feed_files"),
+                          plan.control_values(read_table(spark, folder, "control_rows")), ledger,
+                          ingest_jobs.CLOCK, disabled=off)
+    assert found.count() == 0
+    assert plan.stage(spark, ledger, lines, None, None, ingest_jobs.CLOCK, disabled=off).count() == 0
+    before = target.read().count()
+    after = plan.load_in_sequence(spark, ledger, target, ingest_jobs.rows_from_lines(lines), ingest_jobs.CLOCK,
+                                  f"file://{tmp_path}/w", disabled=off)
+    assert after.count() == before and target.current_version() is None
