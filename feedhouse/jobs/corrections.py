@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.catalog import read_table
-from feedhouse.functions.names import next_version_name
 from feedhouse.operators import corrections as corr
-from feedhouse.operators import exports, lookups
+from feedhouse.operators import lookups
 from feedhouse.operators.snapshots import positions
+from feedhouse.plans import corrections as flow
+from feedhouse.plans.reporting import SNAPSHOT_SCHEMA, EXPORT_LOG_SCHEMA, ReportSpec
+from feedhouse.plans.store import AppendTable, VersionedTable
+from feedhouse.session import new_work_dir
 
 CONTACT_RECIPIENT = "RCP_ALDER"
 CONTACT_LIST = "ALDER_OUTREACH"
@@ -36,9 +39,30 @@ def corrections_of(spark, folder) -> DataFrame:
                                 read_table(spark, folder, "report_snapshots"))
 
 
+CORRECTIONS_SCHEMA = ("request_id string, report_record_id bigint, region string, product_category string, "
+                      "total_sales decimal(28,2), total_orders bigint, region_rank bigint, "
+                      "report_start_date timestamp_ntz, report_end_date timestamp_ntz, corrected_file string, "
+                      "corrected_by string, corrected_on timestamp_ntz")
+SPEC = ReportSpec()
+EXPORT_CLOCK = datetime(2024, 12, 31, 12, 0, 0)
+
+
+def _correction_stores(spark, folder, label):
+    work = new_work_dir(spark, label)
+    corrections = VersionedTable(spark, f"{work}/corrections", spark.createDataFrame([], CORRECTIONS_SCHEMA))
+    approvals = VersionedTable(spark, f"{work}/approval_requests",
+                               corr.distinct_requests(read_table(spark, folder, "approval_requests")))
+    snaps = AppendTable(spark, f"{work}/report_snapshots", read_table(spark, folder, "report_snapshots"),
+                        SNAPSHOT_SCHEMA)
+    log = AppendTable(spark, f"{work}/export_log", read_table(spark, folder, "export_log"), EXPORT_LOG_SCHEMA)
+    return work, corrections, approvals, snaps, log
+
+
 def submit_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Correction rows per request and record from the submitted edits."""
-    return corrections_of(spark, folder)
+    """Correction rows per request and record, stored, with a request opened per submission."""
+    _, corrections, approvals, _, _ = _correction_stores(spark, folder, "submit")
+    return flow.submit(spark, read_table(spark, folder, "correction_edits"),
+                       read_table(spark, folder, "report_snapshots"), corrections, approvals, SPEC)
 
 
 def decide_approvals(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,23 +73,17 @@ def decide_approvals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot rows that approved corrections append (originals stay)."""
-    snap = read_table(spark, folder, "report_snapshots")
-    states = corr.decide(read_table(spark, folder, "approval_requests"),
-                         read_table(spark, folder, "review_decisions"))
-    approved = corr.approved_for_apply(states, snap)
-    return corr.applied_rows(approved, corrections_of(spark, folder))
+    """Snapshot rows that approved corrections append (originals stay, applied once)."""
+    _, _, approvals, snaps, _ = _correction_stores(spark, folder, "apply")
+    flow.decide(approvals, read_table(spark, folder, "review_decisions"))
+    return flow.apply(approvals, corrections_of(spark, folder), snaps, SPEC.table + flow.CORRECTIONS_SUFFIX)
 
 
 def export_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV lines of a new file version per approved, uncompleted request."""
-    req = corr.requests_to_export(read_table(spark, folder, "approval_requests")).select(
-        "report_run_id", next_version_name("original_filename").alias("file_name"))
-    rows = corrections_of(spark, folder).join(
-        req.withColumnRenamed("report_run_id", "request_id"), "request_id") \
-        .withColumnRenamed("request_id", "report_run_id")
-    doc = exports.keyed_csv_documents(req, rows, ["report_run_id", "file_name"], corr.REPORT_COLUMNS)
-    return doc.orderBy("report_run_id", "section", "line").select("report_run_id", "file_name", "line")
+    """CSV lines of a new file version per approved, uncompleted request; logged and completed."""
+    work, _, approvals, _, log = _correction_stores(spark, folder, "export-corrections")
+    return flow.export(spark, approvals, corrections_of(spark, folder), log, f"{work}/archive", SPEC,
+                       EXPORT_CLOCK)
 
 
 def approval_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +122,17 @@ def contact_persons(ids: DataFrame, recipient: str) -> DataFrame:
             .select(F.col("original_id").alias("person_id")).distinct())
 
 
+CONTACT_HISTORY_SCHEMA = ("person_id string, referral_id string, order_id string, item_number string, "
+                          "list_name string, date_added timestamp_ntz")
+
+
 def export_contact_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Contact-list CSV lines: header person_id, one line per member id."""
+    """Contact-list CSV lines (header person_id), written, with history recorded."""
+    work = new_work_dir(spark, "contacts")
     persons = contact_persons(read_table(spark, folder, "id_map"), CONTACT_RECIPIENT)
-    doc = exports.csv_document(persons.select(F.col("person_id").alias("person_id")))
-    return exports.lines_of(doc)
+    history = AppendTable(spark, f"{work}/contact_history", None, CONTACT_HISTORY_SCHEMA)
+    return flow.export_contact_list(persons, f"{work}/{CONTACT_LIST.lower()}.csv", history, CONTACT_LIST,
+                                    CONTACT_CLOCK)
 
 
 def code_map(ids: DataFrame) -> DataFrame:

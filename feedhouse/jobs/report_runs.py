@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedhouse.catalog import read_table, register_views
 from feedhouse.jobs.reporting import PERIOD_END, PERIOD_START, TOP_REGIONS_REPORT_SQL

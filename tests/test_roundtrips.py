@@ -5,6 +5,7 @@ import os
 import random
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -160,3 +161,50 @@ def test_disabled_feed_moves_no_data(spark, data_dir, tmp_path):
     after = plan.load_in_sequence(spark, ledger, target, ingest_jobs.rows_from_lines(lines), ingest_jobs.CLOCK,
                                   f"file://{tmp_path}/w", disabled=off)
     assert after.count() == before and target.current_version() is None
+
+
+def test_correction_cycle(spark, data_dir, tmp_path):
+    from feedhouse.operators import corrections as corr
+    from feedhouse.plans import corrections as flow
+    from feedhouse.jobs.corrections import CORRECTIONS_SCHEMA
+    folder = f"{data_dir}/sf0.01"
+    spec = reporting.ReportSpec()
+    edits = read_table(spark, folder, "correction_edits")
+    snaps_base = read_table(spark, folder, "report_snapshots")
+    corrections = VersionedTable(spark, f"file://{tmp_path}/corr", spark.createDataFrame([], CORRECTIONS_SCHEMA))
+    approvals = VersionedTable(spark, f"file://{tmp_path}/req",
+                               corr.distinct_requests(read_table(spark, folder, "approval_requests")).limit(0))
+    rows = flow.submit(spark, edits, snaps_base, corrections, approvals, spec)
+    stored = corrections.read()
+    assert stored.count() == rows.count() > 0
+    requests = approvals.read()
+    assert requests.count() == rows.select("request_id").distinct().count()
+    assert requests.where("deleted").count() == 0
+    # Resubmitting the same edits keeps one row per request and record.
+    flow.submit(spark, edits, snaps_base, corrections, approvals, spec)
+    assert corrections.read().count() == stored.count()
+    assert approvals.read().count() == requests.count()
+    with pytest.raises(flow.ReadOnlyReport):
+        flow.submit(spark, edits, snaps_base, corrections, approvals, spec, read_only=frozenset({spec.table}))
+    # Approve every request, apply twice, then export.
+    decisions = approvals.read().select(
+        F.monotonically_increasing_id().alias("decision_id"), "report_run_id", "submitted_on",
+        F.lit(" approve ").alias("decision"), F.lit("reviewer").alias("decided_by"),
+        F.lit(datetime(2024, 12, 1)).cast("timestamp_ntz").alias("decided_at"))
+    flow.decide(approvals, decisions)
+    assert approvals.read().where(F.col("approved_on").isNull()).count() == 0
+    snaps = AppendTable(spark, f"file://{tmp_path}/snaps", snaps_base, reporting.SNAPSHOT_SCHEMA)
+    first = flow.apply(approvals, corrections.read(), snaps, "X").count()
+    second = flow.apply(approvals, corrections.read(), snaps, "X").count()
+    applied_before = snaps_base.select(F.col("report_run_id").alias("request_id")).distinct()
+    assert first == stored.join(applied_before, "request_id", "left_anti").count() and second == 0
+    assert snaps.read().count() == snaps_base.count() + first
+    log = AppendTable(spark, f"file://{tmp_path}/log", read_table(spark, folder, "export_log"),
+                      reporting.EXPORT_LOG_SCHEMA)
+    lines = flow.export(spark, approvals, corrections.read(), log, f"file://{tmp_path}/archive", spec,
+                        datetime(2024, 12, 31)).collect()
+    n_req = requests.count()
+    assert len(lines) == stored.count() + n_req
+    assert log.read().where(F.col("corrected_date").isNotNull()).count() >= n_req
+    assert approvals.read().where(F.col("completed_on").isNull()).count() == 0
+    assert flow.export(spark, approvals, corrections.read(), log, None, spec, datetime(2025, 1, 1)).count() == 0
