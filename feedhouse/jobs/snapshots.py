@@ -140,7 +140,8 @@ def _workbook_writer(archive: str, columns: list[str]):
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "wb") as fh:
             fh.write(data)
-        return pd.DataFrame({"workbook": [name], "rows": [len(body)], "bytes": [len(data)]})
+        return pd.DataFrame({"workbook": [name], "rows": [len(body)], "bytes": [len(data)],
+                             "path": [f"{archive}/{name}"]})
     return build
 
 
@@ -156,7 +157,7 @@ def export_xlsx(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError("a period holds more rows than one sheet can")
     out = latest.select("report_start_date", "report_end_date", "report_record_id", *columns) \
         .groupBy("report_start_date", "report_end_date") \
-        .applyInPandas(_workbook_writer(archive, columns), "workbook string, rows long, bytes long")
+        .applyInPandas(_workbook_writer(archive, columns), "workbook string, rows long, bytes long, path string")
     return out.persist()
 
 
