@@ -72,3 +72,28 @@ def test_volume_profile_is_within_its_error_bounds(spark, data_dir):
             assert abs(rank - len(values) / 2) <= 0.01 * len(values) + 1
         else:
             assert got.median_amount is None
+
+
+def test_hourly_run_extracts_once_and_logs(spark, data_dir, tmp_path):
+    from datetime import timedelta
+    from feedhouse.functions.text import compact_timestamp
+    folder = f"{data_dir}/sf0.01"
+    sales = read_table(spark, folder, "order_facts")
+    busiest = (sales.select(F.date_trunc("hour", compact_timestamp("order_date")).cast("timestamp_ntz").alias("h"))
+               .where("h IS NOT NULL AND hour(h) BETWEEN 9 AND 17").groupBy("h").count()
+               .orderBy(F.desc("count"), "h").first().h)
+    clock = busiest + timedelta(hours=2, minutes=15)
+    snaps = AppendTable(spark, f"file://{tmp_path}/snaps", read_table(spark, folder, "report_snapshots"),
+                        reporting.SNAPSHOT_SCHEMA)
+    log = AppendTable(spark, f"file://{tmp_path}/log", read_table(spark, folder, "export_log"),
+                      reporting.EXPORT_LOG_SCHEMA)
+    spec = reporting.ReportSpec()
+    first = reporting.hourly_report_run(spark, sales, snaps, log, f"file://{tmp_path}/a", spec, clock, "run-a").collect()
+    want = reporting.reports.top_regions(sales, busiest, busiest + timedelta(hours=1) - timedelta(microseconds=1), 5)
+    assert len(first) == 1 and first[0].report_run_id == "run-a" and first[0].rows_exported == want.count()
+    later = clock + timedelta(minutes=5)
+    second = reporting.hourly_report_run(spark, sales, snaps, log, f"file://{tmp_path}/a", spec, later, "run-b").collect()
+    assert len(second) == 1 and second[0].report_run_id == "run-a"
+    assert snaps.read().where(F.col("report_run_id") == "run-b").count() == 0
+    off = reporting.ReportSpec(enabled=False)
+    assert reporting.hourly_report_run(spark, sales, snaps, log, None, off, clock, "run-c").count() == 0
