@@ -1,10 +1,11 @@
 """Partner export documents built as DataFrames of lines.
 
-A document is a DataFrame of ``(section, line, line_end)``: section 0 holds
-leading records (count line, header), 1 the data and 2 trailers.  Lines are
-rendered column-wise by built-in expressions; writing sorts by section and
-line, so the part files, read in name order, form the file and no single
-task has to hold all of it.
+A document is a DataFrame of ``(section, line, line_end)``: leading records
+(count line, header), the data, then trailers.  It is a union whose leading
+and trailing parts each occupy a single partition and whose body keeps its
+own partitioning, so partition order is file order: written as text, the
+part files read in name order form the file, with no sort or shuffle of the
+body and no task holding all of it.
 """
 
 from __future__ import annotations
@@ -30,18 +31,25 @@ def csv_document(df: DataFrame, columns: list[str] | None = None, sep: str = ","
     """Delimited export: optional ``Records|<n>`` line (LF), header, data lines."""
     columns = columns or df.columns
     spark = df.sparkSession
-    body = df.select(*_doc(1, csv_line(df, columns, sep), line_end))
     parts = []
-    if header:
-        parts.append(spark.range(1).select(*_doc(0, F.lit(header_line(columns, sep)), line_end)))
     if record_count:
-        count = df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(-1).alias("section"), F.concat(F.lit("Records|"), F.col("n").cast("string")).alias("line"),
-            F.lit(LF).alias("line_end"))
-        parts.append(count)
-    out = body
-    for p in parts:
-        out = p.unionByName(out)
+        parts.append(df.agg(F.count(F.lit(1)).alias("n")).coalesce(1).select(
+            *_doc(-1, F.concat(F.lit("Records|"), F.col("n").cast("string")), LF)))
+    if header:
+        parts.append(_single_line(spark, 0, header_line(columns, sep), line_end))
+    parts.append(df.select(*_doc(1, csv_line(df, columns, sep), line_end)))
+    return _stack(parts)
+
+
+def _single_line(spark, section: int, text: str, end: str) -> DataFrame:
+    return spark.range(0, 1, 1, numPartitions=1).select(*_doc(section, F.lit(text), end))
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    """Union in order; the parts' partitions follow one another."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
     return out
 
 
@@ -49,28 +57,30 @@ def header_trailer_document(df: DataFrame, detail_col: str, amount_col: str, run
                             header_code: str = "22") -> DataFrame:
     """'H' + yyyyMMdd + code, the detail records, then the count/total trailer."""
     spark = df.sparkSession
-    head = spark.range(1).select(*_doc(0, F.lit(f"H{run_date:%Y%m%d}{header_code}"), LF))
+    head = _single_line(spark, 0, f"H{run_date:%Y%m%d}{header_code}", LF)
     body = df.select(*_doc(1, F.coalesce(F.col(detail_col), F.lit("")), LF))
     totals = df.agg(F.count(F.lit(1)).alias("n"),
                     F.coalesce(F.sum(F.col(amount_col).cast("decimal(38,2)")), F.lit(0)).alias("t"))
-    trail = totals.select(*_doc(2, trailer_text(F.col("n"), F.col("t")), LF))
-    return head.unionByName(body).unionByName(trail)
+    trail = totals.coalesce(1).select(*_doc(2, trailer_text(F.col("n"), F.col("t")), LF))
+    return _stack([head, body, trail])
 
 
-def ordered_lines(doc: DataFrame) -> DataFrame:
-    return doc.orderBy("section", "line")
+def write_document(doc: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the document as text in partition order; line ends are part of each record.
 
-
-def write_document(doc: DataFrame, path: str) -> None:
-    """Write the document as text; line ends are part of each record."""
+    The part files, in name order, form the file.  ``single_file`` gathers a
+    document of bounded size (such as one period's report) into one part,
+    ordered by section within it.
+    """
+    if single_file:
+        doc = doc.repartition(1).sortWithinPartitions("section")
     text = F.concat(F.col("line"), F.when(F.col("line_end") == CRLF, F.lit("\r")).otherwise(F.lit("")))
-    ordered_lines(doc).select(text.alias("value")).write.mode("errorifexists") \
-        .option("lineSep", "\n").text(path)
+    doc.select(text.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def lines_of(doc: DataFrame) -> DataFrame:
-    """The document's lines, without line ends, in file order."""
-    return ordered_lines(doc).select("line")
+    """The document's lines, without line ends, in file order (no sort needed)."""
+    return doc.select("line")
 
 
 def keyed_csv_documents(docs: DataFrame, rows: DataFrame, key: list[str], columns: list[str],

@@ -153,7 +153,8 @@ def export_period(spark: SparkSession, snaps: DataFrame, log: AppendTable | None
     name = export_file_name(spec, clock, restatement)
     doc = exports.csv_document(rows, list(spec.columns))
     if archive_root is not None:
-        exports.write_document(doc, f"{spec.archive_folder(archive_root)}/{name}")
+        # One period's report is bounded by its regions and categories: one file.
+        exports.write_document(doc, f"{spec.archive_folder(archive_root)}/{name}", single_file=True)
     if log is not None:
         run = rows.agg(F.max_by("report_run_id", "inserted_on").alias("report_run_id"))
         log.append(run.select(

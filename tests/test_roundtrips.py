@@ -58,8 +58,12 @@ def test_csv_export_bytes(spark, tmp_path):
 def test_written_csv_reads_back(spark, tmp_path):
     df = spark.createDataFrame([("a,b", 'q"q', None), ("line\nbreak", "", "z")], "c1 string, c2 string, c3 string")
     path = f"{tmp_path}/rt.csv"
-    exports.write_document(exports.csv_document(df), f"file://{path}")
-    back = delimited.read_delimited(spark, f"file://{path}", ["c1", "c2", "c3"])
+    exports.write_document(exports.csv_document(df.repartition(3)), f"file://{path}")
+    whole = f"{tmp_path}/whole.csv"
+    with open(whole, "wb") as out:
+        for part in sorted(glob.glob(f"{path}/part-*")):
+            out.write(open(part, "rb").read())
+    back = delimited.read_delimited(spark, f"file://{whole}", ["c1", "c2", "c3"])
     got = sorted(tuple(r[1:4]) for r in back.collect())
     assert got == sorted([("a,b", 'q"q', None), ("line\nbreak", None, "z")])
 
