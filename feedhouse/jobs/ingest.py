@@ -301,3 +301,30 @@ MARK_FILES_STAGED_SQL = f"""
     TIMESTAMP '2025-01-02 00:00:00' AS staged_at, k.seq AS sequence_number,
     CASE WHEN r.record_id IS NULL THEN true END AS loaded
   FROM {_STAGE_KEY} k LEFT JOIN (SELECT DISTINCT record_id FROM {_KEPT_LINES}) r ON r.record_id = k.record_id"""
+
+REGISTER_FILES_SQL = """
+  WITH f AS (SELECT file_path, arg_max(file_name, modified_time) AS file_name, arg_max(provider, modified_time) AS provider,
+                    arg_max(connection, modified_time) AS connection, max(modified_time) AS modified_time
+             FROM feed_files
+             WHERE file_name <> '' AND NOT lower(file_name) LIKE '%.part'
+               AND (lower(file_name) LIKE '%.dat' OR lower(file_name) LIKE '%.csv.gz' OR lower(file_name) LIKE '%.trg')
+             GROUP BY file_path),
+  d AS (SELECT provider, file_name, arg_max(connection, modified_time) AS connection,
+               date_trunc('second', max(modified_time)) AS data_modified
+        FROM f WHERE lower(file_name) LIKE '%.dat' OR lower(file_name) LIKE '%.csv.gz' GROUP BY provider, file_name),
+  c AS (SELECT split_part(file_name, '.', 1) AS stem, min(file_name) AS control_file
+        FROM f WHERE lower(file_name) LIKE '%.trg' GROUP BY 1),
+  p AS (SELECT d.*, c.control_file FROM d LEFT JOIN c ON c.stem = split_part(d.file_name, '.', 1)
+        WHERE NOT lower(d.file_name) LIKE '%.dat' OR c.control_file IS NOT NULL),
+  s AS (SELECT p.*, CASE
+          WHEN NOT EXISTS (SELECT 1 FROM file_ledger l WHERE l.provider = p.provider AND l.data_file = p.file_name) THEN 'NEW'
+          WHEN p.connection = 'S3' AND NOT EXISTS (SELECT 1 FROM file_ledger l WHERE l.provider = p.provider
+                 AND l.data_file = p.file_name AND l.data_modified = p.data_modified) THEN 'CHANGED' END AS status
+        FROM p),
+  ctl AS (SELECT file_name, arg_min(run_number, row_index) AS run_number, arg_min(extract_begin, row_index) AS b,
+                 arg_min(extract_end, row_index) AS e FROM control_rows WHERE row_index = 1 GROUP BY file_name)
+  SELECT s.provider, s.file_name AS data_file, s.status, s.data_modified, s.control_file,
+    CASE WHEN regexp_full_match(trim(ctl.run_number), '[0-9]+') THEN TRY_CAST(trim(ctl.run_number) AS BIGINT) END AS run_number,
+    CASE WHEN regexp_full_match(ctl.b, '[0-9]{14}') THEN try_strptime(ctl.b, '%Y%m%d%H%M%S') END AS extract_begin,
+    CASE WHEN regexp_full_match(ctl.e, '[0-9]{14}') THEN try_strptime(ctl.e, '%Y%m%d%H%M%S') END AS extract_end
+  FROM s LEFT JOIN ctl ON ctl.file_name = s.control_file WHERE s.status IS NOT NULL"""

@@ -79,6 +79,7 @@ CASES = {
     "build_zone_keys": (ledger.build_zone_keys, ledger.BUILD_ZONE_KEYS_SQL),
     "backfill_report_periods": (report_runs.backfill_report_periods, report_runs.BACKFILL_REPORT_PERIODS_SQL),
     "apply_corrections": (corrections.apply_corrections, corrections.APPLY_CORRECTIONS_SQL),
+    "register_files": (ingest.register_files, ingest.REGISTER_FILES_SQL),
 }
 
 
