@@ -166,7 +166,11 @@ def register_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Register, stage and load all feeds; one row per file this run touched."""
+    """Register, stage and load all feeds; one row per file this run touched.
+
+    The lines of every file the run touches are checked once and shared by
+    the load (its typed rows) and the per-file counts.
+    """
     work, ledger, tgt = _ingest_stores(spark, folder, "ingest")
     lines = read_table(spark, folder, "event_rows")
     controls = plan.control_values(read_table(spark, folder, "control_rows"))
@@ -174,9 +178,19 @@ def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
     registered = plan.register(spark, read_table(spark, folder, "feed_files"), controls, ledger, CLOCK)
     reg_ids = ledger.read().join(registered.select("provider", "data_file"), ["provider", "data_file"],
                                  "left_semi").select("record_id")
-    staged = plan.stage(spark, ledger, lines, f"{work}/stage", f"{work}/quarantine", CLOCK)
+    plan.stage(spark, ledger, lines, f"{work}/stage", f"{work}/quarantine", CLOCK)
     staged_ids = ledger.read().where(F.col("staged_at") == F.lit(CLOCK).cast("timestamp_ntz")).select("record_id")
-    plan.load_in_sequence(spark, ledger, tgt, rows_from_lines(lines), CLOCK, work)
+    after_stage = ledger.read()
+    involved_ids = reg_ids.unionByName(staged_ids).unionByName(
+        plan.loadable_files(after_stage).select("record_id")).distinct()
+    involved = after_stage.join(involved_ids, "record_id", "left_semi")
+    checked = plan.check_file_lines(plan.lines_of_files(lines, involved)).persist()
+
+    def rows_of(files: DataFrame) -> DataFrame:
+        mine = checked.join(files.select("record_id"), "record_id", "left_semi")
+        return plan.typed_rows(plan.staged_rows(mine))
+
+    plan.load_in_sequence(spark, ledger, tgt, rows_of, CLOCK, work)
     loaded_ids = tgt.committed_notes()
     if before is not None and loaded_ids is not None:
         loaded_ids = loaded_ids.join(before, "record_id", "left_anti")
@@ -185,12 +199,10 @@ def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
         touched = touched.unionByName(loaded_ids.select("record_id"))
     touched = touched.distinct()
     final = ledger.read().join(touched, "record_id", "left_semi")
-    checked = plan.check_file_lines(plan.lines_of_files(lines, final))
     counts = checked.groupBy("record_id").agg(F.count_if(F.col("passed")).alias("rows_passed"),
                                               F.count_if(~F.col("passed")).alias("rows_failed"))
     loaded_flag = (loaded_ids.select("record_id", F.lit(True).alias("_l")) if loaded_ids is not None
                    else spark.createDataFrame([], "record_id string, _l boolean"))
-    del staged
     return (final.join(counts, "record_id", "left").join(loaded_flag, "record_id", "left")
             .select("provider", "data_file", "sequence_number",
                     F.coalesce("rows_passed", F.lit(0)).cast("bigint").alias("rows_passed"),
