@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROWS_PER_BATCH = 50_000
+
+
 def _member_rows(prefix: str, suffix: str, columns: list[str], sep: str, skip: int):
+    """Parse matching members; rows leave the task in bounded batches."""
     out_cols = ["archive", "member", *columns]
 
     def parse(batches):
@@ -31,16 +35,20 @@ def _member_rows(prefix: str, suffix: str, columns: list[str], sep: str, skip: i
                         plain = name[:-3] if name.endswith(".gz") else name
                         if not (info.isfile() and plain.startswith(prefix) and plain.endswith(suffix)):
                             continue
-                        data = tar.extractfile(info).read()
+                        stream = tar.extractfile(info)
                         if name.endswith(".gz"):
-                            data = gzip.decompress(data)
-                        reader = csv.reader(io.StringIO(data.decode("utf-8"), newline=""), delimiter=sep)
+                            stream = gzip.GzipFile(fileobj=stream)
+                        text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
+                        reader = csv.reader(text, delimiter=sep)
                         for i, rec in enumerate(reader):
                             if i < skip:
                                 continue
                             values = [v if v != "" else None for v in rec[:len(columns)]]
                             values += [None] * (len(columns) - len(values))
                             rows.append([archive, plain, *values])
+                            if len(rows) >= ROWS_PER_BATCH:
+                                yield pd.DataFrame(rows, columns=out_cols, dtype=object)
+                                rows = []
             yield pd.DataFrame(rows, columns=out_cols, dtype=object)
     return parse
 

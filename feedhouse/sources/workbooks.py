@@ -145,6 +145,9 @@ def _sheet_reader(columns: list[str], skip: int):
                     values = [None if v in (None, "") else v for v in row[:len(columns)]]
                     values += [None] * (len(columns) - len(values))
                     out.append([name, *values])
+                    if len(out) >= 50_000:
+                        yield pd.DataFrame(out, columns=["workbook", *columns], dtype=object)
+                        out = []
             yield pd.DataFrame(out, columns=["workbook", *columns], dtype=object)
     return parse
 
