@@ -151,3 +151,14 @@ RECORD_LINKS_SQL = """
   SELECT recipient_id, id_type, obfuscated_id,
          CASE WHEN id_type = 'MEMBER' AND original_id IS NOT NULL
               THEN 'https://lookup.example.invalid/member/' || obfuscated_id END AS link FROM id_map"""
+REPORT_FILE_NAMES_SQL = f"""
+  WITH c AS {_CAL},
+  n AS (SELECT t, 'quarter' AS frequency, 'RPT_' || strftime(t, '%Y%m%d%H%M%S') || '_Q'
+               || quarter(t - INTERVAL 1 MONTH) || '.csv' AS name FROM c
+        UNION ALL SELECT t, 'month', 'RPT_' || strftime(date_trunc('month', t - INTERVAL 1 MONTH), '%Y%m%d%H%M%S')
+               || '.csv' FROM c
+        UNION ALL SELECT t, 'week', 'RPT_' || strftime(CAST(CAST(t - INTERVAL 7 DAY AS DATE)
+               - CAST(isodow(t - INTERVAL 7 DAY) - 1 AS INTEGER) AS TIMESTAMP), '%Y%m%d%H%M%S') || '.csv' FROM c
+        UNION ALL SELECT t, 'hour', 'RPT_' || strftime(t, '%Y%m%d%H%M%S') || '.csv' FROM c)
+  SELECT t, frequency, false AS restatement, name AS file_name FROM n
+  UNION ALL SELECT t, frequency, true, replace(name, '.csv', '_RESTATE.csv') FROM n"""

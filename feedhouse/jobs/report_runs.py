@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.catalog import read_table, register_views
 from feedhouse.jobs.reporting import PERIOD_END, PERIOD_START, TOP_REGIONS_REPORT_SQL
+from feedhouse.jobs.snapshots import period_export_sql
 from feedhouse.operators import snapshots
 from feedhouse.plans import reporting as plan
 from feedhouse.plans.store import AppendTable
@@ -122,3 +123,5 @@ BACKFILL_REPORT_PERIODS_SQL = """
   SELECT c.s AS report_start_date, c.e AS report_end_date, count(*) AS rows,
          CAST(sum(c.total_sales) AS DECIMAL(38,2)) AS total_sales
   FROM c JOIN r ON c.s = r.s AND c.e = r.e AND c.region = r.region WHERE r.rk <= 5 GROUP BY ALL"""
+EXPORT_SNAPSHOT_SQL = period_export_sql("RCP_ALDER_Top_Regions_20241231120000.csv")
+RESTATEMENT_EXPORT_SQL = period_export_sql("RCP_ALDER_Top_Regions_20241231120000_RESTATE.csv")

@@ -195,3 +195,45 @@ UNION_BATCHES_SQL = """
          CAST(NULL AS VARCHAR) AS report_run_id FROM order_facts
   UNION ALL
   SELECT region, product_category, total_sales, NULL, NULL, report_run_id FROM report_snapshots"""
+
+
+def _q(expr: str) -> str:
+    """DuckDB text of one CSV field: null empty, quoted when it holds , " CR or LF."""
+    return (f"coalesce(CASE WHEN contains({expr}, ',') OR contains({expr}, '\"') OR contains({expr}, chr(13)) "
+            f"OR contains({expr}, chr(10)) THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' ELSE {expr} END, '')")
+
+
+def _ts(expr: str) -> str:
+    return f"strftime({expr}, '%Y-%m-%d %H:%M:%S')"
+
+
+EXPORT_CSV_COUNTED_SQL = f"""
+  SELECT 'Records|' || (SELECT count(*) FROM order_facts) AS line
+  UNION ALL SELECT 'region,product_category,sales_amount,order_id,order_date'
+  UNION ALL SELECT {_q('region')} || ',' || {_q('product_category')} || ',' || {_q('CAST(sales_amount AS VARCHAR)')}
+    || ',' || {_q('CAST(order_id AS VARCHAR)')} || ',' || {_q('order_date')} FROM order_facts"""
+EXPORT_HEADER_TRAILER_SQL = """
+  SELECT 'H2024030522' AS line
+  UNION ALL SELECT coalesce(order_date, '') || '|' || coalesce(region, '') || '|' || coalesce(product_category, '')
+    FROM order_facts
+  UNION ALL SELECT 'F' || lpad(CAST(count(*) AS VARCHAR), 9, '0')
+    || CASE WHEN coalesce(sum(sales_amount), 0) < 0 THEN '-' ELSE '+' END
+    || lpad(CAST(CAST(abs(coalesce(sum(sales_amount), 0)) AS DECIMAL(38,2)) AS VARCHAR), 14, '0') FROM order_facts"""
+EXPORT_CSV_SQL = f"""
+  SELECT 'example_id,event_category,event_text,account_ref,amount,event_time,inserted_on,source_data,updated_on,updated_by' AS line
+  UNION ALL SELECT {_q('CAST(example_id AS VARCHAR)')} || ',' || {_q('event_category')} || ',' || {_q('event_text')}
+    || ',' || {_q('account_ref')} || ',' || {_q('CAST(amount AS VARCHAR)')} || ',' || {_q(_ts('event_time'))}
+    || ',' || {_q(_ts('inserted_on'))} || ',' || {_q('source_data')} || ',' || {_q(_ts('updated_on'))}
+    || ',' || {_q('updated_by')} FROM event_store"""
+
+
+def period_export_sql(name: str) -> str:
+    return f"""
+  WITH p AS (SELECT report_start_date AS s, report_end_date AS e FROM report_snapshots
+             ORDER BY report_start_date, report_end_date LIMIT 1),
+  r AS (SELECT * FROM report_snapshots JOIN p ON report_start_date = p.s AND report_end_date = p.e
+        QUALIFY row_number() OVER (PARTITION BY report_record_id ORDER BY inserted_on DESC) = 1)
+  SELECT '{name}' AS file_name, 'region,product_category,total_sales,total_orders,region_rank' AS line
+  UNION ALL SELECT '{name}', {_q('region')} || ',' || {_q('product_category')} || ','
+    || {_q('CAST(total_sales AS VARCHAR)')} || ',' || {_q('CAST(total_orders AS VARCHAR)')} || ','
+    || {_q('CAST(region_rank AS VARCHAR)')} FROM r"""

@@ -80,6 +80,12 @@ CASES = {
     "backfill_report_periods": (report_runs.backfill_report_periods, report_runs.BACKFILL_REPORT_PERIODS_SQL),
     "apply_corrections": (corrections.apply_corrections, corrections.APPLY_CORRECTIONS_SQL),
     "register_files": (ingest.register_files, ingest.REGISTER_FILES_SQL),
+    "export_csv": (snapshots.export_csv, snapshots.EXPORT_CSV_SQL),
+    "export_csv_counted": (snapshots.export_csv_counted, snapshots.EXPORT_CSV_COUNTED_SQL),
+    "export_header_trailer": (snapshots.export_header_trailer, snapshots.EXPORT_HEADER_TRAILER_SQL),
+    "export_snapshot": (report_runs.export_snapshot, report_runs.EXPORT_SNAPSHOT_SQL),
+    "restatement_export": (report_runs.restatement_export, report_runs.RESTATEMENT_EXPORT_SQL),
+    "report_file_names": (periods.report_file_names, periods.REPORT_FILE_NAMES_SQL),
 }
 
 
