@@ -237,3 +237,45 @@ def period_export_sql(name: str) -> str:
   UNION ALL SELECT '{name}', {_q('region')} || ',' || {_q('product_category')} || ','
     || {_q('CAST(total_sales AS VARCHAR)')} || ',' || {_q('CAST(total_orders AS VARCHAR)')} || ','
     || {_q('CAST(region_rank AS VARCHAR)')} FROM r"""
+
+
+def snapshot_record_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored version of each report record, numbered in insertion order, for audits.
+
+    A record's versions are its original row and any corrections appended
+    later under the same record id; the latest version is the one exported.
+    """
+    snap = snapshot_table(spark, folder)
+    w = Window.partitionBy("report_record_id").orderBy("inserted_on", "report_run_id")
+    latest = Window.partitionBy("report_record_id")
+    return snap.select(
+        "report_record_id", "report_run_id", "inserted_on", "region", "product_category", "total_sales",
+        F.row_number().over(w).alias("version"),
+        (F.row_number().over(w) == F.count(F.lit(1)).over(latest)).alias("is_latest"))
+
+
+def export_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recipient and report table: files exported, delivered, undelivered and delivery lag in minutes."""
+    log = read_table(spark, folder, "export_log")
+    lag = (F.unix_timestamp(F.col("submitted_date").cast("timestamp"))
+           - F.unix_timestamp(F.col("exported_date").cast("timestamp"))) / 60.0
+    return (log.groupBy("report_schema", F.upper("report_table").alias("report_table"))
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count("submitted_date").alias("delivered"),
+                 F.count_if(F.col("submitted_date").isNull()).alias("undelivered"),
+                 F.max(lag).alias("max_lag_minutes"),
+                 F.avg(lag).alias("avg_lag_minutes")))
+
+
+SNAPSHOT_RECORD_VERSIONS_SQL = """
+  SELECT report_record_id, report_run_id, inserted_on, region, product_category, total_sales,
+    row_number() OVER (PARTITION BY report_record_id ORDER BY inserted_on, report_run_id) AS version,
+    row_number() OVER (PARTITION BY report_record_id ORDER BY inserted_on, report_run_id)
+      = count(*) OVER (PARTITION BY report_record_id) AS is_latest
+  FROM report_snapshots"""
+EXPORT_DELIVERY_LAG_SQL = """
+  SELECT report_schema, upper(report_table) AS report_table, count(*) AS files, count(submitted_date) AS delivered,
+    count(*) FILTER (WHERE submitted_date IS NULL) AS undelivered,
+    max(epoch(submitted_date) - epoch(exported_date)) / 60.0 AS max_lag_minutes,
+    avg(epoch(submitted_date) - epoch(exported_date)) / 60.0 AS avg_lag_minutes
+  FROM export_log GROUP BY ALL"""

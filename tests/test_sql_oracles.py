@@ -86,6 +86,8 @@ CASES = {
     "export_snapshot": (report_runs.export_snapshot, report_runs.EXPORT_SNAPSHOT_SQL),
     "restatement_export": (report_runs.restatement_export, report_runs.RESTATEMENT_EXPORT_SQL),
     "report_file_names": (periods.report_file_names, periods.REPORT_FILE_NAMES_SQL),
+    "snapshot_record_versions": (snapshots.snapshot_record_versions, snapshots.SNAPSHOT_RECORD_VERSIONS_SQL),
+    "export_delivery_lag": (snapshots.export_delivery_lag, snapshots.EXPORT_DELIVERY_LAG_SQL),
 }
 
 
