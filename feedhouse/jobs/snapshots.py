@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from feedhouse.catalog import read_table
 from feedhouse.jobs.reporting import PERIOD_END, PERIOD_START
 from feedhouse.operators import exports, reports, snapshots
 from feedhouse.session import new_work_dir
-from feedhouse.sources import fs
+from feedhouse.sources.landing import write_bytes
 from feedhouse.sources.workbooks import workbook_bytes
 
 TRAILER_RUN_DATE = date(2024, 3, 5)
@@ -136,10 +134,7 @@ def _workbook_writer(archive: str, columns: list[str]):
         rows = [columns] + [[None if pd.isna(v) else (float(v) if hasattr(v, "as_tuple") else v)
                              for v in r] for r in body.itertuples(index=False)]
         data = workbook_bytes([("sheet1", rows)])
-        target = fs.local_path(f"{archive}/{name}")
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(target, "wb") as fh:
-            fh.write(data)
+        write_bytes(f"{archive}/{name}", data)
         return pd.DataFrame({"workbook": [name], "rows": [len(body)], "bytes": [len(data)],
                              "path": [f"{archive}/{name}"]})
     return build
