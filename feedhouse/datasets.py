@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.quality import Rule
@@ -39,24 +39,27 @@ QUILLMARK_CATEGORIES = [
 ]
 
 
-def quillmark_quality(lines: DataFrame) -> DataFrame:
+# A hook is a function returning column expressions: {column: value}.  All
+# datasets' hooks are applied in one projection, each to its own rows.
+
+
+def quillmark_quality() -> dict[str, Column]:
     """Fail lines whose trimmed, upper-cased category is missing or unknown."""
     cat = F.upper(F.trim(F.col("event_category")))
-    return lines.withColumn("passed", F.coalesce(cat.isin(*QUILLMARK_CATEGORIES), F.lit(False)))
+    return {"passed": F.coalesce(cat.isin(*QUILLMARK_CATEGORIES), F.lit(False))}
 
 
-def brevant_transform(lines: DataFrame) -> DataFrame:
+def brevant_transform() -> dict[str, Column]:
     """Trim and upper-case the category; trim the account reference."""
-    return lines.withColumns({"event_category": F.upper(F.trim("event_category")),
-                              "account_ref": F.trim("account_ref")})
+    return {"event_category": F.upper(F.trim("event_category")), "account_ref": F.trim("account_ref")}
 
 
-def all_pass(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("passed", F.lit(True))
+def all_pass() -> dict[str, Column]:
+    return {"passed": F.lit(True)}
 
 
-def identity(lines: DataFrame) -> DataFrame:
-    return lines
+def identity() -> dict[str, Column]:
+    return {}
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,8 @@ class DatasetSpec:
     fields: tuple[str, ...] = tuple(EVENT_FIELDS)
     rules: tuple[Rule, ...] = tuple(EVENT_RULES)
     enabled: bool = True
-    quality_hook: Callable[[DataFrame], DataFrame] | None = None
-    transform_hook: Callable[[DataFrame], DataFrame] | None = None
+    quality_hook: Callable[[], dict] | None = None
+    transform_hook: Callable[[], dict] | None = None
     options: dict = field(default_factory=dict)
 
     def __post_init__(self):

@@ -137,22 +137,27 @@ class QualityResult:
     failed: DataFrame
 
 
-def apply_hooks(df: DataFrame, dataset: Column, hooks: dict[str, Callable[[DataFrame], DataFrame]],
-                default: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run each dataset's hook on its own rows and ``default`` on the rest.
+def apply_hooks(df: DataFrame, dataset: Column, hooks: dict[str, Callable[[], dict]],
+                default: Callable[[], dict]) -> DataFrame:
+    """Apply each dataset's hook to its own rows, and ``default`` to the rest, in one pass.
 
-    Every hook maps a DataFrame to one of the same shape; the per-dataset
-    filters reach the scan and the results are stacked by name.
+    A hook returns ``{column: expression}``; each output column becomes one
+    ``CASE`` on the (upper-cased) dataset name, so the input is scanned once
+    and the work stays in generated code.
     """
     ds = F.upper(dataset)
-    names = [n.upper() for n in hooks]
-    parts = [hooks[n](df.where(ds == n.upper())) for n in hooks]
-    rest = df.where(~ds.isin(*names) | ds.isNull()) if names else df
-    parts.append(default(rest))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_dataset = {name.upper(): fn() for name, fn in hooks.items()}
+    base = default()
+    columns = list(dict.fromkeys([*base, *[c for exprs in per_dataset.values() for c in exprs]]))
+    out = {}
+    for c in columns:
+        fallback = base.get(c, F.col(c) if c in df.columns else F.lit(None))
+        expr = fallback
+        for name, exprs in per_dataset.items():
+            if c in exprs:
+                expr = F.when(ds == name, exprs[c]).otherwise(expr)
+        out[c] = expr
+    return df.withColumns(out) if out else df
 
 
 def cast_fields(df: DataFrame, types: dict[str, str]) -> DataFrame:
