@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from feedhouse.llm.steps import stored
+
 #: Bytes of the grams by which equal passages meet; a power of two.
 GRAM = 16
 #: Windows in one cut, at most; bounds the text that is sorted.
@@ -218,11 +220,12 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     texts = _texts(documents)
     grams = texts.select("doc_id", "bytes").mapInArrow(_grams(length), "doc_id long, gram long")
     met = F.count("*").over(Window.partitionBy("gram"))
-    shared = (grams.withColumn("n", met).filter("n > 1").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")))
+    shared = stored(grams.withColumn("n", met).filter("n > 1").select("doc_id", "gram"), "grams")
+    shared = shared.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
     cuts = texts.join(shared, "doc_id").mapInArrow(
         _cuts(length), "gram long, doc_id long, version long, start long, cut binary")
-    return (cuts.repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(_spans(length), "doc_id long, version long, begin long, end long"))
+    return stored(cuts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+        _spans(length), "doc_id long, version long, begin long, end long"), "spans")
 
 
 def _texts(documents: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ GAPS = r"[\x20\x09-\x0D]+"
 #: A word: a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Lets Spark delete the shuffle files of a query as soon as it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -19,10 +22,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared work folder and read it back.
 
     The copy cuts the lineage, so a lost executor costs a reread and not a
-    recomputation, and numbers given out by partition stay as they are.
+    recomputation, and numbers given out by partition stay as they are.  Shuffle
+    files of the step go as soon as it is written, so a job of many steps holds
+    those of one at a time.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEAN_UP) if before is None else spark.conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
