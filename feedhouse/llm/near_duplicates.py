@@ -15,6 +15,8 @@ from feedhouse.llm.steps import stored
 
 #: Bands and values in each: a pair of similarity 0.8 shares no band once in two million times.
 BANDS, ROWS = 48, 6
+#: Members of a large group with which a document outside it is compared at first.
+HEADS = 8
 #: Shingles that are signed at a time; bounds the permutations held in memory.
 SIGNED_AT_ONCE = 16384
 
@@ -134,6 +136,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _left_out(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets that hold more than one group, and those outside the bucket's largest."""
+    member = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "bucket", "doc", F.coalesce("group", "doc").alias("group"))
+    largest = (member.groupBy("bucket", "group").count().groupBy("bucket")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n"))
+               .filter("n > 1").drop("n"))
+    members = stored(member.join(largest, "bucket"), "members")
+    return members, members.filter("group <> largest").select("bucket", F.col("doc").alias("a"), F.col("group").alias("g"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are similar by ``percent`` or more.
 
@@ -144,11 +157,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     document.
 
     Documents with equal sets count as one from the start.  The others meet in
-    buckets of equal signature bands.  In a bucket, members are first compared
-    with one of them only, which links most copies of a text; then those that
-    the largest group of the bucket did not take in are compared with all
-    members outside their own group.  So no pair that shares a bucket and
-    matters for the grouping is left out, and large groups are not paired up.
+    buckets of equal signature bands.  There, members are first compared with
+    one of them only, which links most copies of a text; those outside the
+    largest group of a bucket then with ``HEADS`` of its members; and those
+    still outside with all members of other groups.  So no pair that shares a
+    bucket and matters for the grouping is left out, and large groups are not
+    paired up.
     """
     signed = stored(documents.select("doc_id", "text").mapInArrow(
         _sign(words), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
@@ -161,21 +175,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = stored(documents.select("doc_id", "text").join(partners.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi")
                   .dropDuplicates(["doc_id"]).mapInArrow(_full_sets(words), "doc long, shingles array<long>"), "shingles")
 
-    # Each document against the first of the buckets it shares, where most buckets agree on the same one.
-    heads = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("doc").alias("h"), "doc"))["doc"].alias("head"))
-    stars = (buckets.join(heads, "bucket").filter("doc <> head").groupBy("doc", "head").count()
+    # Each document against one other, the same in most buckets that it shares.
+    first = buckets.groupBy("bucket").agg(F.max("doc").alias("head"))
+    stars = (buckets.join(first, "bucket").filter("doc <> head").groupBy("doc", "head").count()
              .groupBy("doc").agg(F.max_by("head", F.struct("count", "head")).alias("b")).withColumnRenamed("doc", "a"))
-    links = stored(_verified(stars, sets, percent), "star-links")
-    groups = linked_groups(links)
-
-    member = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "bucket", "doc", F.coalesce("group", "doc").alias("group"))
-    largest = (member.groupBy("bucket", "group").count().groupBy("bucket")
-               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n"))
-               .filter("n > 1"))
-    open_members = member.join(largest, "bucket")
-    left_out = open_members.filter("group <> largest").select("bucket", F.col("doc").alias("a"), F.col("group").alias("g"))
-    rest = (left_out.join(open_members.select("bucket", F.col("doc").alias("b"), "group"), "bucket")
+    links = stored(_verified(stars, sets, percent), "links")
+
+    # Those left out against a few members of the largest group they meet.
+    members, left_out = _left_out(buckets, linked_groups(links))
+    heads = members.filter("group = largest").groupBy("bucket").agg(*(
+        F.min(F.struct(F.xxhash64("doc", F.lit(k)), "doc"))["doc"].alias(f"head{k}") for k in range(HEADS)))
+    more = (left_out.join(heads, "bucket").select("a", F.explode(F.array(*(f"head{k}" for k in range(HEADS)))).alias("b"))
+            .distinct())
+    links = stored(links.union(_verified(more, sets, percent)), "links")
+
+    # The few that are still left out against all members of other groups.
+    members, left_out = _left_out(buckets, linked_groups(links))
+    rest = (left_out.join(members.select("bucket", F.col("doc").alias("b"), "group"), "bucket")
             .filter("g <> group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = linked_groups(links.union(_verified(rest, sets, percent)))
 
