@@ -17,7 +17,7 @@ GRAM = 16
 #: Windows in one cut, at most; bounds the text that is sorted.
 CUT_WINDOWS = 35
 #: Cuts that are sorted together; a gram's cuts always are.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 10_000
 
 _U = np.uint64
 
@@ -50,13 +50,13 @@ def _grams(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, grams = [], []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["bytes"]):
+            for version, text in zip(batch["version"].to_pylist(), batch["bytes"]):
                 if len(raw := text.as_buffer()) >= length:
                     grams.append(np.unique(window_grams(np.frombuffer(raw, np.uint8), length)))
-                    ids.append(np.full(len(grams[-1]), doc))
+                    ids.append(np.full(len(grams[-1]), version))
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(grams).view(np.int64))], names=["doc_id", "gram"])
+                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(grams).view(np.int64))], names=["version", "gram"])
     return run
 
 
@@ -163,14 +163,17 @@ def repeated_parts(cuts: pa.BinaryArray, docs: np.ndarray, shortest: int) -> tup
     text, offset, first, last, depth = maximal_repeats(texts, shortest)
     if len(first):
         least = np.minimum.reduceat(np.r_[smallest[text], 0], np.column_stack([first, last + 1]).ravel())[::2]
-        members = last - first + 1
-        suffix = _spread(first, members)
-        group = np.repeat(np.arange(len(first)), members)
-        held = counts[text[suffix]]
-        row = rows[_spread(begins[text[suffix]], held)]
-        suffix, group = np.repeat(suffix, held), np.repeat(group, held)
-        found = docs[row] > least[group]
-        row, at, size = row[found], offset[suffix[found]], depth[group[found]]
+        # Each occurrence takes the longest group that began in a smaller document.
+        held = counts[text]
+        ends = np.cumsum(held)
+        row = rows[_spread(begins[text], held)]
+        doc, size = docs[row], np.zeros(len(row), np.int64)
+        order = np.argsort(depth, kind="stable")
+        for one, two, length, smaller in zip((ends - held)[first[order]].tolist(), ends[last[order]].tolist(),
+                                             depth[order].tolist(), least[order].tolist()):
+            size[one:two][doc[one:two] > smaller] = length
+        found = np.flatnonzero(size)
+        row, at, size = row[found], np.repeat(offset, held)[found], size[found]
         np.add.at(marks, (row, at), 1)
         np.add.at(marks, (row, at + size), -1)
     covered = np.zeros((marks.shape[0], marks.shape[1] + 1), np.int8)
@@ -212,20 +215,29 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     """Byte ranges covered by a string of ``length`` bytes that a document with a smaller id has too.
 
     Returns ``doc_id``, ``version`` (a hash of the text), ``begin`` and
-    ``end``; ranges may overlap.  Every string of ``length`` bytes is assigned
-    to the smallest gram within it, so equal strings meet in one place.  Grams
-    of a single document are dropped; around the others, short cuts of the
-    text are dealt by gram, and their suffixes are sorted block by block.
+    ``end``; ranges may overlap.  A copy of a whole document is one range and
+    takes no further part.  Every string of ``length`` bytes is assigned to the
+    smallest gram within it, so equal strings meet in one place.  Grams of a
+    single text are dropped; around the others, short cuts of the text are
+    dealt by gram, and their suffixes are sorted block by block.
     """
     texts = _texts(documents)
-    grams = texts.select("doc_id", "bytes").mapInArrow(_grams(length), "doc_id long, gram long")
-    met = F.count("*").over(Window.partitionBy("gram"))
-    shared = stored(grams.withColumn("n", met).filter("n > 1").select("doc_id", "gram"), "grams")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
-    cuts = texts.join(shared, "doc_id").mapInArrow(
+    known = stored(texts.select("doc_id", "version", F.octet_length("bytes").cast("long").alias("size"),
+                                F.unhex(F.md5("bytes")).alias("digest")), "texts")
+    firsts = known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("version").alias("version"))
+    copies = (known.join(firsts.select("digest", "first"), "digest").filter((F.col("doc_id") > F.col("first")) & (F.col("size") >= length))
+              .select("doc_id", "version", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end")))
+
+    grams = texts.select("version", "bytes").mapInArrow(_grams(length), "version long, gram long")
+    same = Window.partitionBy("gram")
+    shared = stored(grams.withColumns({"least": F.min("version").over(same), "most": F.max("version").over(same)})
+                    .filter("least < most").select("version", "gram"), "grams")
+    wanted = (shared.groupBy("version").agg(F.collect_set("gram").alias("grams"))
+              .join(firsts.select("version", F.col("first").alias("doc_id")), "version"))
+    cuts = texts.join(wanted, ["doc_id", "version"]).mapInArrow(
         _cuts(length), "gram long, doc_id long, version long, start long, cut binary")
     return stored(cuts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _spans(length), "doc_id long, version long, begin long, end long"), "spans")
+        _spans(length), "doc_id long, version long, begin long, end long").unionByName(copies), "spans")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
