@@ -17,6 +17,8 @@ from feedhouse.llm.steps import stored
 BANDS, ROWS = 48, 6
 #: Members of a large group with which a document outside it is compared at first.
 HEADS = 8
+#: Words whose hashes a worker remembers.
+KNOWN_WORDS = 100_000
 #: Shingles that are signed at a time; bounds the permutations held in memory.
 SIGNED_AT_ONCE = 16384
 
@@ -40,7 +42,7 @@ def shingle_set(text: str | None, words: int, known: dict[bytes, int]) -> np.nda
     tokens = (text or "").encode().lower().split()
     if not tokens:
         return np.empty(0, np.uint64)
-    if len(known) > 1_000_000:
+    if len(known) > KNOWN_WORDS:
         known.clear()
     for token in tokens:
         if token not in known:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: Words in the broadcast table, and words that a task reports for it.
 FREQUENT = 16384
 #: Words that a worker remembers, and counts that a task holds at a time.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 #: What a worker keeps between tasks: by model path, the tokenizer and the lengths it has worked out.
 _workers: dict[str, tuple[sentencepiece.SentencePieceProcessor, dict[str, int]]] = {}
