@@ -187,8 +187,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members, left_out = _left_out(buckets, linked_groups(links))
     heads = members.filter("group = largest").groupBy("bucket").agg(*(
         F.min(F.struct(F.xxhash64("doc", F.lit(k)), "doc"))["doc"].alias(f"head{k}") for k in range(HEADS)))
-    more = (left_out.join(heads, "bucket").select("a", F.explode(F.array(*(f"head{k}" for k in range(HEADS)))).alias("b"))
-            .distinct())
+    met = (left_out.join(heads, "bucket").select("a", F.explode(F.array(*(f"head{k}" for k in range(HEADS)))).alias("b"))
+           .groupBy("a", "b").count())
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, HEADS)
+    more = met.groupBy("a").agg(nearest.alias("near")).select("a", F.explode("near.b").alias("b"))
     links = stored(links.union(_verified(more, sets, percent)), "links")
 
     # The few that are still left out against all members of other groups.
