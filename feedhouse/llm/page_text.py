@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -134,15 +135,25 @@ def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]] | N
                      if kind == "content" or (kind == "other" and not marked and i not in shared))
 
 
+def _packed(lines: list[tuple[str, str]]) -> bytes:
+    """Lines in compressed form, as they travel between tasks; a line holds no line break or tab."""
+    return zlib.compress("\n".join(f"{kind}\t{text}" for text, kind in lines).encode(), 1)
+
+
+def _unpacked(lines: bytes) -> list[tuple[str, str]]:
+    text = zlib.decompress(lines).decode()
+    return [(line, kind) for kind, line in (x.split("\t") for x in text.split("\n"))] if text else []
+
+
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in batches:
-        lines = pages.pop("html").map(page_lines)
-        yield pages.assign(lines=lines.map(lambda x: [t for t, _ in x]), kinds=lines.map(lambda x: [k for _, k in x]))
+        html = pages.pop("html")
+        yield pages.assign(lines=[_packed(page_lines(page)) for page in html])
 
 
 def _compared(key: tuple, pages: pd.DataFrame) -> pd.DataFrame:
     pages = pages.sort_values("place")
-    lines = [list(zip(t, k)) for t, k in zip(pages["lines"], pages["kinds"])]
+    lines = [_unpacked(x) for x in pages["lines"]]
     hosts = pages["host"].tolist()
     texts = []
     for i, own in enumerate(lines):
@@ -166,7 +177,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     keyed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parsed = keyed.mapInPandas(
-        _parsed, "page_id long, url string, host string, path string, lines array<string>, kinds array<string>")
+        _parsed, "page_id long, url string, host string, path string, lines binary")
     placed = numbered(parsed, "host", "path", "page_id", name="place")
     near = F.array_distinct(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)),
                                         lambda d: F.floor((F.col("place") + d) / BLOCK_PAGES)))
