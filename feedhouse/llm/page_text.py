@@ -137,7 +137,7 @@ def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]] | N
 
 def _packed(lines: list[tuple[str, str]]) -> bytes:
     """Lines in compressed form, as they travel between tasks; a line holds no line break or tab."""
-    return zlib.compress("\n".join(f"{kind}\t{text}" for text, kind in lines).encode(), 1)
+    return zlib.compress("\n".join(f"{kind}\t{text}" for text, kind in lines).encode())
 
 
 def _unpacked(lines: bytes) -> list[tuple[str, str]]:
