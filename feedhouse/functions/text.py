@@ -14,11 +14,11 @@ NULL_TOKENS = ("None", "nan", "NaN", "nat", "NaT")
 
 # A number as feeds write it: optional sign, digits with an optional
 # fraction, optional exponent.  NaN, Infinity, separators and suffixes fail.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain decimal number: sign, digits and an optional fraction, no spaces.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-COMPACT_TS_PATTERN = r"^[0-9]{14}$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+COMPACT_TS_PATTERN = r"^[0-9]{14}\z"
 COMPACT_TS_FORMAT = "yyyyMMddHHmmss"
 
 

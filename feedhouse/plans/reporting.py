@@ -28,35 +28,28 @@ EXPORT_LOG_SCHEMA = ("report_database string, report_schema string, report_table
                      "exported_file_name string, exported_date timestamp_ntz, submitted_date timestamp_ntz, "
                      "corrected_date timestamp_ntz, corrected_by string")
 
-# The flagship report in Spark SQL.  Tokens are bound as parameters, never
+# The flagship report in Spark SQL: each region carries its categories while it is ranked.  Tokens are bound as parameters, never
 # spliced into the text: :report_start, :report_end, :report_run_id, :topk.
 TOP_REGIONS_TEMPLATE = """
-WITH in_period AS (
-  SELECT region, product_category, sales_amount, order_id,
-         CASE WHEN order_date RLIKE '^[0-9]{14}$' AND CAST(substring(order_date, 13, 2) AS INT) < 60
-              THEN try_make_timestamp_ntz(CAST(substring(order_date, 1, 4) AS INT),
-                     CAST(substring(order_date, 5, 2) AS INT), CAST(substring(order_date, 7, 2) AS INT),
-                     CAST(substring(order_date, 9, 2) AS INT), CAST(substring(order_date, 11, 2) AS INT),
-                     CAST(substring(order_date, 13, 2) AS INT)) END AS order_ts
-  FROM order_facts
-  WHERE order_date >= date_format(CAST(:report_start AS TIMESTAMP_NTZ), 'yyyyMMddHHmmss')
-    AND order_date <= date_format(CAST(:report_end AS TIMESTAMP_NTZ), 'yyyyMMddHHmmss')
-),
-category_totals AS (
-  SELECT region, product_category, CAST(SUM(sales_amount) AS DECIMAL(28,2)) AS total_sales,
-         COUNT(order_id) AS total_orders
-  FROM in_period
-  WHERE order_ts BETWEEN CAST(:report_start AS TIMESTAMP_NTZ) AND CAST(:report_end AS TIMESTAMP_NTZ)
-  GROUP BY region, product_category
-),
-region_ranks AS (
-  SELECT region, CAST(RANK() OVER (ORDER BY SUM(total_sales) DESC NULLS LAST) AS BIGINT) AS region_rank
-  FROM category_totals GROUP BY region
-)
-SELECT c.region, c.product_category, c.total_sales, c.total_orders, r.region_rank,
+SELECT region, category.product_category, category.total_sales, category.total_orders, region_rank,
        :report_run_id AS report_run_id
-FROM category_totals c JOIN region_ranks r ON c.region = r.region
-WHERE r.region_rank <= :topk
+FROM (
+  SELECT region, categories, CAST(RANK() OVER (ORDER BY region_sales DESC NULLS LAST) AS BIGINT) AS region_rank
+  FROM (
+    SELECT region, SUM(total_sales) AS region_sales,
+           collect_list(named_struct('product_category', product_category, 'total_sales', total_sales,
+                                     'total_orders', total_orders)) AS categories
+    FROM (
+      SELECT region, product_category, CAST(SUM(sales_amount) AS DECIMAL(28,2)) AS total_sales,
+             COUNT(order_id) AS total_orders
+      FROM order_facts
+      WHERE length(order_date) = 14 AND try_to_timestamp(order_date, 'yyyyMMddHHmmss') IS NOT NULL
+        AND order_date BETWEEN date_format(CAST(:report_start AS TIMESTAMP_NTZ), 'yyyyMMddHHmmss')
+                           AND date_format(CAST(:report_end AS TIMESTAMP_NTZ), 'yyyyMMddHHmmss')
+      GROUP BY region, product_category)
+    GROUP BY region))
+LATERAL VIEW explode(categories) AS category
+WHERE region_rank <= :topk AND region IS NOT NULL
 """
 
 

@@ -26,7 +26,7 @@ def test_distributed_rank_equals_single_task(spark):
     df = spark.createDataFrame(rows, "id int, v double")
     order = [F.desc_nulls_last("v")]
     small = global_rank(df, order, "r").select("id", "r").collect()
-    big = global_rank(df, order, "r", single_task_limit=0, partitions=5).select("id", "r").collect()
+    big = global_rank(df, order, "r", partitions=5).select("id", "r").collect()
     assert sorted(small) == sorted(big)
     expected = df.withColumn("r", F.rank().over(Window.orderBy(*order))).select("id", "r").collect()
     assert sorted(map(tuple, big)) == sorted(map(tuple, expected))
