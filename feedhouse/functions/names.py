@@ -70,6 +70,11 @@ def zone_date(feed_type, extract_end, modified) -> Column:
     return F.when(col_of(feed_type).isNotNull(), col_of(extract_end)).otherwise(col_of(modified))
 
 
+def landing_date(feed_type, extract_end, modified) -> Column:
+    """The date under which a file is stored: a paired file without a usable extract end goes by its modification time."""
+    return F.coalesce(zone_date(feed_type, extract_end, modified), col_of(modified))
+
+
 def split_last_dot(name) -> tuple[Column, Column]:
     """(stem, extension with its dot) split at the last dot."""
     n = col_of(name)

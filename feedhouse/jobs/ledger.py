@@ -51,7 +51,7 @@ def build_zone_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, staged and quarantine keys of every ledger row."""
     rows = ledger_table(spark, folder).join(provider_connections(spark, folder), "provider", "left")
     when = zone_date(F.col("feed_type"), F.col("extract_end"), F.col("data_modified"))
-    keyed = led.with_stage_keys(rows, F.col("connection"))
+    keyed = led.with_stage_keys(rows, F.col("connection"), zone_date)
     return keyed.select("record_id",
                         raw_zone_key("provider", "connection", "target_schema", "target_table", when,
                                      "data_file").alias("raw_key"),

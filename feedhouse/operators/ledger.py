@@ -8,13 +8,14 @@ aggregates over all files at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.names import (CONTROL_SUFFIXES, DATA_SUFFIXES, feed_kind, file_stem,
-                                       stage_zone_key, zone_date)
+                                       landing_date, stage_zone_key)
 from feedhouse.functions.text import ends_with_ci, whole_seconds
 
 EMPTY_SOURCE = "Empty Source"
@@ -171,8 +172,8 @@ def connection_of_raw_key(raw_key) -> Column:
     return F.split(raw_key, "/").getItem(1)
 
 
-def with_stage_keys(files: DataFrame, connection: Column) -> DataFrame:
-    when = zone_date(F.col("feed_type"), F.col("extract_end"), F.col("data_modified"))
+def with_stage_keys(files: DataFrame, connection: Column, dated: Callable[..., Column] = landing_date) -> DataFrame:
+    when = dated(F.col("feed_type"), F.col("extract_end"), F.col("data_modified"))
     return files.withColumns({
         "stage_key": stage_zone_key("provider", connection, "target_schema", "target_table", when,
                                     "sequence_number"),

@@ -28,8 +28,9 @@ EXPORT_LOG_SCHEMA = ("report_database string, report_schema string, report_table
                      "exported_file_name string, exported_date timestamp_ntz, submitted_date timestamp_ntz, "
                      "corrected_date timestamp_ntz, corrected_by string")
 
-# The flagship report in Spark SQL: each region carries its categories while it is ranked.  Tokens are bound as parameters, never
-# spliced into the text: :report_start, :report_end, :report_run_id, :topk.
+# The flagship report in Spark SQL: each region carries its categories while it
+# is ranked.  Tokens are bound as parameters, never spliced into the text:
+# :report_start, :report_end, :report_run_id, :topk.
 TOP_REGIONS_TEMPLATE = """
 SELECT region, category.product_category, category.total_sales, category.total_orders, region_rank,
        :report_run_id AS report_run_id
