@@ -9,7 +9,7 @@ root; the tables of ``folder`` are read-only bases of the stores.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedhouse.catalog import read_table
 from feedhouse.datasets import EVENT_FIELDS
 from feedhouse.functions.text import compact_timestamp, plain_decimal
+from feedhouse.operators import ledger as led
 from feedhouse.operators import loads
 from feedhouse.plans import ingest as plan
 from feedhouse.plans.store import TableStore, VersionedTable
@@ -165,37 +166,60 @@ def register_files(spark: SparkSession, folder: str) -> DataFrame:
                         "extract_begin", "extract_end")
 
 
-def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Register, stage and load all feeds; one row per file this run touched."""
-    work, ledger, tgt = _ingest_stores(spark, folder, "ingest")
+def _ingest_run(spark: SparkSession, folder: str, work: str, ledger: VersionedTable, tgt: VersionedTable) -> DataFrame:
+    """Register, stage and load all feeds; one row per file with what this run did to it."""
     lines = read_table(spark, folder, "event_rows")
     controls = plan.control_values(read_table(spark, folder, "control_rows"))
     before = tgt.committed_notes()
-    registered = plan.register(spark, read_table(spark, folder, "feed_files"), controls, ledger, CLOCK)
-    reg_ids = ledger.read().join(registered.select("provider", "data_file"), ["provider", "data_file"],
-                                 "left_semi").select("record_id")
-    staged = plan.stage(spark, ledger, lines, f"{work}/stage", f"{work}/quarantine", CLOCK)
-    staged_ids = ledger.read().where(F.col("staged_at") == F.lit(CLOCK).cast("timestamp_ntz")).select("record_id")
+    found = plan.register(spark, read_table(spark, folder, "feed_files"), controls, ledger, CLOCK)
+    pending = ledger.read().where(F.col("stage_key").isNull()).select("record_id", F.lit(True).alias("staged"))
+    plan.stage(spark, ledger, lines, f"{work}/stage", f"{work}/quarantine", CLOCK)
     plan.load_in_sequence(spark, ledger, tgt, rows_from_lines(lines), CLOCK, work)
-    loaded_ids = tgt.committed_notes()
-    if before is not None and loaded_ids is not None:
-        loaded_ids = loaded_ids.join(before, "record_id", "left_anti")
-    touched = reg_ids.unionByName(staged_ids)
-    if loaded_ids is not None:
-        touched = touched.unionByName(loaded_ids.select("record_id"))
-    touched = touched.distinct()
-    final = ledger.read().join(touched, "record_id", "left_semi")
-    checked = plan.check_file_lines(plan.lines_of_files(lines, final))
-    counts = checked.groupBy("record_id").agg(F.count_if(F.col("passed")).alias("rows_passed"),
+    applied = tgt.committed_notes()
+    if applied is None:
+        applied = spark.createDataFrame([], "record_id string, data_modified timestamp_ntz, sequence_number bigint")
+    elif before is not None:
+        applied = plan.same_delivery(applied, before, "left_anti")
+    done = (ledger.read()
+            .join(found.select("provider", "data_file", F.lit(True).alias("registered")).distinct(),
+                  ["provider", "data_file"], "left")
+            .join(pending, "record_id", "left")
+            .join(applied.select("record_id", F.lit(True).alias("loaded_now")).distinct(), "record_id", "left")
+            .fillna(False, ["registered", "staged", "loaded_now"])
+            .where(F.col("registered") | F.col("staged") | F.col("loaded_now")))
+    files = led.staged_once(done)
+    checked = plan.check_file_lines(plan.lines_of_files(lines, files))
+    counts = checked.groupBy("record_id").agg(F.count_if("passed").alias("rows_passed"),
                                               F.count_if(~F.col("passed")).alias("rows_failed"))
-    loaded_flag = (loaded_ids.select("record_id", F.lit(True).alias("_l")) if loaded_ids is not None
-                   else spark.createDataFrame([], "record_id string, _l boolean"))
-    del staged
-    return (final.join(counts, "record_id", "left").join(loaded_flag, "record_id", "left")
-            .select("provider", "data_file", "sequence_number",
-                    F.coalesce("rows_passed", F.lit(0)).cast("bigint").alias("rows_passed"),
-                    F.coalesce("rows_failed", F.lit(0)).cast("bigint").alias("rows_failed"),
-                    F.coalesce("_l", F.lit(False)).alias("loaded")))
+    return (files.join(counts, "record_id", "left").fillna(0, ["rows_passed", "rows_failed"])
+            .select("provider", "data_file", "sequence_number", "rows_passed", "rows_failed",
+                    F.col("loaded_now").alias("loaded"), "registered", "staged"))
+
+
+def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Register, stage and load all feeds; one row per file this run touched."""
+    return _ingest_run(spark, folder, *_ingest_stores(spark, folder, "ingest")).drop("registered", "staged")
+
+
+def ingest_dataset_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ingest twice on the same inputs: what each run did, and the target's size after it."""
+    work, ledger, tgt = _ingest_stores(spark, folder, "ingest-rerun")
+    runs = []
+    for run in (1, 2):
+        files = _ingest_run(spark, folder, work, ledger, tgt)
+        runs.append(files.agg(
+            F.lit(run).alias("run"), *[F.count_if(c).alias(c) for c in ("registered", "staged", "loaded")],
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_passed", "rows_failed")],
+            F.lit(tgt.read().count()).cast("bigint").alias("target_rows")))
+    return runs[0].unionByName(runs[1])
+
+
+def load_in_sequence_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """The target after a load that stopped before the ledger was updated, and its retry an hour later."""
+    work, ledger, tgt = _ingest_stores(spark, folder, "load-retry")
+    rows_of = rows_from_lines(read_table(spark, folder, "event_rows"))
+    plan.apply_loadable(spark, ledger, tgt, rows_of, CLOCK, work)
+    return plan.load_in_sequence(spark, ledger, tgt, rows_of, CLOCK + timedelta(hours=1), work)
 
 
 _B = """(SELECT TRY_CAST(trim(example_id) AS BIGINT) AS example_id, event_category, event_text, account_ref,
@@ -296,11 +320,12 @@ WRITE_QUARANTINE_SQL = f"""
   FROM {_CHECKED} c JOIN {_STAGE_KEY} k ON k.record_id = c.record_id WHERE len(c.fc) > 0
   GROUP BY ALL"""
 MARK_FILES_STAGED_SQL = f"""
-  SELECT k.record_id,
+  SELECT p.record_id,
     CASE WHEN r.record_id IS NULL THEN 'Empty Source' ELSE k.stage_key_new END AS stage_key,
     TIMESTAMP '2025-01-02 00:00:00' AS staged_at, k.seq AS sequence_number,
     CASE WHEN r.record_id IS NULL THEN true END AS loaded
-  FROM {_STAGE_KEY} k LEFT JOIN (SELECT DISTINCT record_id FROM {_KEPT_LINES}) r ON r.record_id = k.record_id"""
+  FROM {_STAGE_KEY} k JOIN file_ledger p ON p.data_file = k.data_file AND p.stage_key IS NULL
+  LEFT JOIN (SELECT DISTINCT record_id FROM {_KEPT_LINES}) r ON r.record_id = k.record_id"""
 
 REGISTER_FILES_SQL = """
   WITH f AS (SELECT file_path, arg_max(file_name, modified_time) AS file_name, arg_max(provider, modified_time) AS provider,

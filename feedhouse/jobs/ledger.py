@@ -126,10 +126,11 @@ def file_versions(lines: DataFrame) -> DataFrame:
 
 def mark_files_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger updates of a staging run: keys, time, sequence and empty files."""
-    numbered = numbered_pending(ledger_table(spark, folder))
+    registered = ledger_table(spark, folder)
+    numbered = numbered_pending(registered)
     has_rows = numbered.join(file_versions(read_table(spark, folder, "event_rows")),
                              ["data_file", "data_modified"], "left_semi")
-    return led.mark_staged(numbered, has_rows, STAGED_AT)
+    return led.for_every_registration(led.mark_staged(numbered, has_rows, STAGED_AT), numbered, registered)
 
 
 def mark_files_loaded(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,6 +194,19 @@ def mark_staged(numbered: DataFrame, has_rows: DataFrame, staged_at: datetime) -
         F.when(rows, F.lit(None).cast("boolean")).otherwise(F.lit(True)).alias("loaded"))
 
 
+def for_every_registration(updates: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Repeat each file's staging update for all pending ledger rows that name the file."""
+    named = updates.join(files.select("record_id", "data_file"), "record_id").drop("record_id")
+    pending = ledger.where(F.col("stage_key").isNull()).select("data_file", "record_id")
+    return named.join(pending, "data_file").select(*updates.columns)
+
+
+def staged_once(ledger: DataFrame) -> DataFrame:
+    """One ledger row (the smallest id) for each staged file, however often it is registered."""
+    first = ledger.groupBy("data_file", "stage_key").agg(F.min("record_id").alias("record_id"))
+    return ledger.join(first.select("record_id"), "record_id", "left_semi")
+
+
 def mark_loaded(ledger: DataFrame, loaded_ids: DataFrame | None = None) -> DataFrame:
     """Flag loaded files: those just loaded, or all staged unloaded files."""
     if loaded_ids is None:

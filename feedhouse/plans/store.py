@@ -60,9 +60,13 @@ class TableStore:
         df.write.mode("append").parquet(self.path(v))
 
     def replace(self, df: DataFrame, note: DataFrame | None = None) -> int:
-        """Write a new version (and its note), then it becomes current."""
-        used = [int(n[2:]) for n in fs.list_names(self.spark, self.root)
-                if n.startswith("v=") and n[2:].isdigit()]
+        """Write a new version (and its note), then it becomes current.
+
+        A write that stopped halfway keeps its number, whether it left data or
+        only a note; the next one takes a new number.
+        """
+        names = fs.list_names(self.spark, self.root) + fs.list_names(self.spark, f"{self.root}/_notes")
+        used = [int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()]
         nxt = (max(used) + 1) if used else 1
         if note is not None:
             note.write.mode("errorifexists").parquet(f"{self.root}/_notes/v={nxt}")
