@@ -112,6 +112,19 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy(*VERSION, "message").agg(F.count(F.lit(1)).alias("failed_rows")))
 
 
+def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of failing lines per provider, message and delivery day, clean days included."""
+    checked = checked_lines(data_lines(spark, folder), malformed=True).select(
+        F.upper(before_first("file_name", "_")).alias("provider"), F.to_date("file_modified").alias("day"), "failed_checks")
+    days = checked.groupBy("provider", "day").agg(F.count("*").alias("lines"))
+    failed = (checked.select("provider", "day", F.explode("failed_checks").alias("message"))
+              .groupBy("provider", "message", "day").agg(F.count("*").alias("failed_lines")))
+    return (days.join(failed.select("provider", "message").distinct(), "provider")
+            .join(failed, ["provider", "message", "day"], "left").fillna(0, ["failed_lines"])
+            .select("provider", "message", "day", "lines", "failed_lines",
+                    (F.col("failed_lines") / F.col("lines")).alias("failed_share")))
+
+
 def custom_quality_hook(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's own pass/fail hook; datasets without one pass every line."""
     lines = data_lines(spark, folder)
@@ -192,6 +205,14 @@ QUARANTINE_SUMMARY_SQL = f"""
       SELECT *, CASE WHEN field_count <> 6 THEN ['row has ' || field_count || ' fields, expected 6']
                      ELSE {_FAILED_CHECKS} END AS fc FROM {_KEPT}))
   GROUP BY ALL"""
+QUARANTINE_TREND_SQL = f"""
+  WITH c AS (SELECT upper(split_part(file_name, '_', 1)) AS provider, CAST(file_modified AS DATE) AS day,
+                    CASE WHEN field_count <> 6 THEN ['row has ' || field_count || ' fields, expected 6']
+                         ELSE {_FAILED_CHECKS} END AS fc FROM {_KEPT}),
+  m AS (SELECT DISTINCT provider, unnest(fc) AS message FROM c)
+  SELECT c.provider, m.message, c.day, count(*) AS lines, count(*) FILTER (WHERE list_contains(c.fc, m.message)) AS failed_lines,
+         count(*) FILTER (WHERE list_contains(c.fc, m.message)) / count(*) AS failed_share
+  FROM c JOIN m ON m.provider = c.provider GROUP BY ALL"""
 DEDUPE_ROWS_SQL = """
   SELECT file_name, file_modified, min(line_number) AS line_number, count(*) AS dup_count
   FROM event_rows WHERE line_number > 1

@@ -99,6 +99,19 @@ def export_history(spark: SparkSession, folder: str, schema_prefix: str = "rcp_a
                           "submitted_date", "position")
 
 
+def export_history_corrections(spark: SparkSession, folder: str, recipient: str = "RCP_ALDER") -> DataFrame:
+    """A recipient's corrected files, newest first, one row per file name."""
+    log = read_table(spark, folder, "export_log").where(
+        (F.lower("report_schema") == recipient.lower()) & F.lower("report_table").endswith("_corrections"))
+    latest = Window.partitionBy("exported_file_name").orderBy(
+        *[F.desc_nulls_last(c) for c in ("exported_date", "submitted_date", "corrected_date")],
+        *[F.asc_nulls_last(c) for c in ("report_run_id", "corrected_by", "report_table")])
+    kept = log.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
+    return snapshots.positions(kept, [F.desc("exported_date"), F.asc("exported_file_name")]).select(
+        "exported_file_name", "report_table", "report_run_id", "exported_date", "submitted_date", "corrected_date",
+        "corrected_by", "position")
+
+
 def log_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The export log after stamping delivery receipts on undelivered runs."""
     log = read_table(spark, folder, "export_log")
@@ -178,6 +191,14 @@ EXPORT_HISTORY_SQL = """
                     ORDER BY exported_date DESC, submitted_date DESC NULLS LAST, report_run_id) AS n
         FROM export_log WHERE lower(report_schema) LIKE 'rcp\\_a%' ESCAPE '\\'
           AND lower(report_table) LIKE '%top\\_regions%' ESCAPE '\\') WHERE n = 1"""
+EXPORT_HISTORY_CORRECTIONS_SQL = """
+  SELECT exported_file_name, report_table, report_run_id, exported_date, submitted_date, corrected_date, corrected_by,
+         CAST(row_number() OVER (ORDER BY exported_date DESC, exported_file_name) AS INTEGER) AS position
+  FROM (SELECT * FROM export_log
+        WHERE lower(report_schema) = 'rcp_alder' AND lower(report_table) LIKE '%\\_corrections' ESCAPE '\\'
+        QUALIFY row_number() OVER (PARTITION BY exported_file_name
+          ORDER BY exported_date DESC NULLS LAST, submitted_date DESC NULLS LAST, corrected_date DESC NULLS LAST,
+                   report_run_id NULLS LAST, corrected_by NULLS LAST, report_table NULLS LAST) = 1)"""
 LOG_EXPORTS_SQL = """
   SELECT l.report_database, l.report_schema, l.report_table, l.report_run_id, l.exported_file_name,
          l.exported_date, coalesce(l.submitted_date, r.receipt) AS submitted_date, l.corrected_date, l.corrected_by

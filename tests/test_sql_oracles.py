@@ -26,6 +26,7 @@ CASES = {
     "failed_check_reasons": (quality.failed_check_reasons, quality.FAILED_CHECK_REASONS_SQL),
     "quality_split": (quality.quality_split, quality.QUALITY_SPLIT_SQL),
     "quarantine_summary": (quality.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
+    "quarantine_trend": (quality.quarantine_trend, quality.QUARANTINE_TREND_SQL),
     "custom_quality_hook": (quality.custom_quality_hook, quality.CUSTOM_QUALITY_HOOK_SQL),
     "custom_transform_hook": (quality.custom_transform_hook, quality.CUSTOM_TRANSFORM_HOOK_SQL),
     "classify_feed_files": (ledger.classify_feed_files, ledger.CLASSIFY_FEED_FILES_SQL),
@@ -54,6 +55,7 @@ CASES = {
     "number_review_rows": (snapshots.number_review_rows, snapshots.NUMBER_REVIEW_ROWS_SQL),
     "project_export_columns": (snapshots.project_export_columns, snapshots.PROJECT_EXPORT_COLUMNS_SQL),
     "export_history": (snapshots.export_history, snapshots.EXPORT_HISTORY_SQL),
+    "export_history_corrections": (snapshots.export_history_corrections, snapshots.EXPORT_HISTORY_CORRECTIONS_SQL),
     "log_exports": (snapshots.log_exports, snapshots.LOG_EXPORTS_SQL),
     "union_batches": (snapshots.union_batches, snapshots.UNION_BATCHES_SQL),
     "submit_corrections": (corrections.submit_corrections, corrections.SUBMIT_CORRECTIONS_SQL),
