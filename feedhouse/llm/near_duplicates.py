@@ -19,6 +19,8 @@ BANDS, ROWS = 48, 6
 HEADS = 8
 #: Words whose hashes a worker remembers.
 KNOWN_WORDS = 100_000
+#: Counters of how common shingles are, a power of two; 4 MB are sent to each executor.
+COUNTERS = 1 << 20
 #: Shingles that are signed at a time; bounds the permutations held in memory.
 SIGNED_AT_ONCE = 16384
 
@@ -138,6 +140,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _rarest(counters: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1024):
+                batch = whole.slice(at, 1024)
+                docs, sizes, places, found = [], [], [], []
+                for doc, shingles in zip(batch["doc"].to_numpy(), batch["shingles"]):
+                    own = shingles.values.to_numpy()
+                    first = np.lexsort((own, counters[own & (COUNTERS - 1)]))[:len(own) - -(-len(own) * percent // 100) + 1]
+                    docs.append(np.full(len(first), doc))
+                    sizes.append(np.full(len(first), len(own)))
+                    places.append(np.arange(len(first)))
+                    found.append(own[first])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*c, np.empty(0, np.int64)]).astype(np.int64))
+                                                  for c in (docs, sizes, places, found)], names=["doc", "n", "place", "shingle"])
+    return run
+
+
+def _sharing_rare(left_out: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that can still be similar enough, by their rarest shingles.
+
+    All sets are put in one order, rare shingles first.  If the first shingle
+    that two sets share stands late in either, too few are left behind it for
+    the similarity asked for.  So only the start of each set needs to meet
+    others, and copies of one text do not meet over the words that all of them
+    have.  Any order gives the same links; rare shingles first makes few pairs.
+    """
+    groups = members.select("doc", "group").distinct()
+    own = sets.join(groups.select("doc").distinct(), "doc", "left_semi")
+    counted = (own.select(F.explode("shingles").alias("shingle"))
+               .groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count().toArrow())
+    counters = np.zeros(COUNTERS, np.int32)
+    counters[counted["counter"].to_numpy()] = np.minimum(counted["count"].to_numpy(), 2**31 - 1)
+    rare = stored(own.mapInArrow(_rarest(counters, percent), "doc long, n long, place long, shingle long")
+                  .join(groups, "doc"), "rare-shingles")
+    one = rare.join(left_out.select(F.col("a").alias("doc")).distinct(), "doc", "left_semi").select(
+        "shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "n", "place")))
+    enough = (100 + percent) * F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) >= percent * (
+        F.col("n_a") + F.col("n"))
+    return (one.join(rare, (one["shingle"] == rare["shingle"]) & (F.col("group_a") != F.col("group")) & enough)
+            .select(F.least("doc_a", "doc").alias("a"), F.greatest("doc_a", "doc").alias("b")).distinct())
+
+
 def _left_out(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members of the buckets that hold more than one group, and those outside the bucket's largest."""
     member = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
@@ -162,9 +207,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     buckets of equal signature bands.  There, members are first compared with
     one of them only, which links most copies of a text; those outside the
     largest group of a bucket then with ``HEADS`` of its members; and those
-    still outside with all members of other groups.  So no pair that shares a
-    bucket and matters for the grouping is left out, and large groups are not
-    paired up.
+    still outside with all members of other groups that share rare shingles
+    with them.  So no pair that shares a bucket and matters for the grouping
+    is left out, and large groups are not paired up.
     """
     signed = stored(documents.select("doc_id", "text").mapInArrow(
         _sign(words), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
@@ -193,10 +238,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     more = met.groupBy("a").agg(nearest.alias("near")).select("a", F.explode("near.b").alias("b"))
     links = stored(links.union(_verified(more, sets, percent)), "links")
 
-    # The few that are still left out against all members of other groups.
+    # The few that are still left out against all members of other groups that share rare shingles.
     members, left_out = _left_out(buckets, linked_groups(links))
-    rest = (left_out.join(members.select("bucket", F.col("doc").alias("b"), "group"), "bucket")
-            .filter("g <> group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = _sharing_rare(left_out, members, sets, percent)
     groups = linked_groups(links.union(_verified(rest, sets, percent)))
 
     keys = firsts.select("set_key", F.col("doc").alias("node")).join(groups, "node", "left").select(
