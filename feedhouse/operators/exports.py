@@ -70,12 +70,13 @@ def write_document(doc: DataFrame, path: str, single_file: bool = False) -> None
 
     The part files, in name order, form the file.  ``single_file`` gathers a
     document of bounded size (such as one period's report) into one part,
-    ordered by section within it.
+    ordered by section within it; what a stopped attempt left unfinished does
+    not stop it.
     """
     if single_file:
         doc = doc.repartition(1).sortWithinPartitions("section")
     text = F.concat(F.col("line"), F.when(F.col("line_end") == CRLF, F.lit("\r")).otherwise(F.lit("")))
-    doc.select(text.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    doc.select(text.alias("value")).write.mode("append" if single_file else "errorifexists").option("lineSep", "\n").text(path)
 
 
 def lines_of(doc: DataFrame) -> DataFrame:

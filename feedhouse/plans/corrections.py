@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from feedhouse.functions.names import next_version_name
 from feedhouse.operators import corrections as corr
 from feedhouse.operators import exports
-from feedhouse.plans.reporting import ReportSpec
+from feedhouse.plans.reporting import LOGGED_ONCE, ReportSpec
 from feedhouse.plans.store import AppendTable, VersionedTable
+from feedhouse.sources import fs
 
 CORRECTIONS_SUFFIX = "_CORRECTIONS"
 
@@ -80,6 +81,7 @@ def export(spark: SparkSession, approvals: VersionedTable, corrections: DataFram
            archive_root: str | None, spec: ReportSpec, clock: datetime) -> DataFrame:
     """One new file version per approved, uncompleted request; log it and complete it.
 
+    A retry after a stop keeps the files already archived and logs each once.
     Returns ``(report_run_id, file_name, line)`` in file order.
     """
     current = approvals.read()
@@ -92,16 +94,18 @@ def export(spark: SparkSession, approvals: VersionedTable, corrections: DataFram
                                       ["report_run_id", "file_name"], list(spec.columns)).persist()
     if archive_root is not None:
         text = F.concat(F.col("line"), F.when(F.col("line_end") == exports.CRLF, F.lit("\r")).otherwise(F.lit("")))
-        (doc.orderBy("file_name", "section", "line").select("file_name", text.alias("value"))
-         .write.mode("append").partitionBy("file_name").option("lineSep", "\n")
-         .text(spec.archive_folder(archive_root)))
+        folder, new = spec.archive_folder(archive_root), doc
+        if fs.exists(spark, f"{folder}/_SUCCESS"):
+            new = doc.join(spark.read.text(folder).select(F.col("file_name").cast("string")).distinct(), "file_name", "left_anti")
+        (new.orderBy("file_name", "section", "line").select("file_name", text.alias("value"))
+         .write.mode("append").partitionBy("file_name").option("lineSep", "\n").text(folder))
     t = F.lit(clock).cast("timestamp_ntz")
     if log is not None:
-        log.append(req.select(
+        log.append_missing(req.select(
             F.lit(spec.database).alias("report_database"), F.lit(spec.recipient).alias("report_schema"),
             "report_table", "report_run_id", F.col("file_name").alias("exported_file_name"),
             t.alias("exported_date"), F.lit(None).cast("timestamp_ntz").alias("submitted_date"),
-            t.alias("corrected_date"), F.col("submitted_by").alias("corrected_by")))
+            t.alias("corrected_date"), F.col("submitted_by").alias("corrected_by")), LOGGED_ONCE)
     done = req.where(~F.col("restatement_file")).select("report_run_id", F.lit(True).alias("_done"))
     approvals.replace(current.join(done, "report_run_id", "left").select(
         *[F.when(F.col("_done"), t).otherwise(F.col(c)).alias(c) if c == "completed_on" else F.col(c)

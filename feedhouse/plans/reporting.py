@@ -19,11 +19,14 @@ from feedhouse.functions.periods import period_for
 from feedhouse.functions.text import compact_timestamp
 from feedhouse.operators import exports, reports, snapshots
 from feedhouse.plans.store import AppendTable
+from feedhouse.sources import fs
 
 SNAPSHOT_SCHEMA = ("region string, product_category string, total_sales decimal(28,2), total_orders bigint, "
                    "region_rank bigint, report_run_id string, report_record_id bigint, "
                    "report_start_date timestamp_ntz, report_end_date timestamp_ntz, inserted_on timestamp_ntz, "
                    "source_data string, updated_on timestamp_ntz, updated_by string")
+#: What tells one export of a file from another in the log.
+LOGGED_ONCE = ["report_run_id", "exported_file_name", "exported_date"]
 EXPORT_LOG_SCHEMA = ("report_database string, report_schema string, report_table string, report_run_id string, "
                      "exported_file_name string, exported_date timestamp_ntz, submitted_date timestamp_ntz, "
                      "corrected_date timestamp_ntz, corrected_by string")
@@ -141,23 +144,26 @@ def export_period(spark: SparkSession, snaps: DataFrame, log: AppendTable | None
                   spec: ReportSpec, start, end, clock: datetime, restatement: bool = False) -> DataFrame:
     """Export the period's latest row per record as CSV; archive and log it.
 
-    Returns ``(file_name, line)`` rows in file order.
+    A retry with the same clock keeps a file that is already archived and logs
+    it once.  Returns ``(file_name, line)`` rows in file order.
     """
     rows = snapshots.latest_per_record(stored_period_rows(snaps, start, end))
     name = export_file_name(spec, clock, restatement)
     doc = exports.csv_document(rows, list(spec.columns))
     if archive_root is not None:
         # One period's report is bounded by its regions and categories: one file.
-        exports.write_document(doc, f"{spec.archive_folder(archive_root)}/{name}", single_file=True)
+        path = f"{spec.archive_folder(archive_root)}/{name}"
+        if not any(n.startswith("part-") for n in fs.list_names(spark, path)):
+            exports.write_document(doc, path, single_file=True)
     if log is not None:
         run = rows.agg(F.max_by("report_run_id", "inserted_on").alias("report_run_id"))
-        log.append(run.select(
+        log.append_missing(run.select(
             F.lit(spec.database).alias("report_database"), F.lit(spec.recipient).alias("report_schema"),
             F.lit(spec.table).alias("report_table"), "report_run_id",
             F.lit(name).alias("exported_file_name"), F.lit(clock).cast("timestamp_ntz").alias("exported_date"),
             F.lit(None).cast("timestamp_ntz").alias("submitted_date"),
             F.lit(None).cast("timestamp_ntz").alias("corrected_date"),
-            F.lit(None).cast("string").alias("corrected_by")))
+            F.lit(None).cast("string").alias("corrected_by")), LOGGED_ONCE)
     return exports.lines_of(doc).select(F.lit(name).alias("file_name"), "line")
 
 

@@ -164,3 +164,11 @@ class AppendTable:
         if self.base is not None:
             df = df.select(*[F.col(c).cast(self.base.schema[c].dataType) for c in self.base.columns])
         df.write.mode("append").parquet(self.root)
+
+    def append_missing(self, df: DataFrame, keys: list[str]) -> None:
+        """Append the rows whose keys are not stored yet, so that a retry adds nothing twice."""
+        if self.exists():
+            there = self.read()
+            same = [df[k].eqNullSafe(there[k]) for k in keys]
+            df = df.join(there, same, "left_anti")
+        self.append(df)

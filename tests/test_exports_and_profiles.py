@@ -89,6 +89,8 @@ def test_hourly_run_extracts_once_and_logs(spark, data_dir, tmp_path):
                       reporting.EXPORT_LOG_SCHEMA)
     spec = reporting.ReportSpec()
     first = reporting.hourly_report_run(spark, sales, snaps, log, f"file://{tmp_path}/a", spec, clock, "run-a").collect()
+    # A retry of the same hour finds its file archived and logged.
+    assert reporting.hourly_report_run(spark, sales, snaps, log, f"file://{tmp_path}/a", spec, clock, "run-a").collect() == first
     want = reporting.reports.top_regions(sales, busiest, busiest + timedelta(hours=1) - timedelta(microseconds=1), 5)
     assert len(first) == 1 and first[0].report_run_id == "run-a" and first[0].rows_exported == want.count()
     later = clock + timedelta(minutes=5)

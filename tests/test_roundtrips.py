@@ -167,7 +167,11 @@ def test_disabled_feed_moves_no_data(spark, data_dir, tmp_path):
     assert after.count() == before and target.current_version() is None
 
 
-def test_correction_cycle(spark, data_dir, tmp_path):
+def _stopped(*_):
+    raise InterruptedError
+
+
+def test_correction_cycle(spark, data_dir, tmp_path, monkeypatch):
     from feedhouse.operators import corrections as corr
     from feedhouse.plans import corrections as flow
     from feedhouse.jobs.corrections import CORRECTIONS_SCHEMA
@@ -205,8 +209,16 @@ def test_correction_cycle(spark, data_dir, tmp_path):
     assert snaps.read().count() == snaps_base.count() + first
     log = AppendTable(spark, f"file://{tmp_path}/log", read_table(spark, folder, "export_log"),
                       reporting.EXPORT_LOG_SCHEMA)
-    lines = flow.export(spark, approvals, corrections.read(), log, f"file://{tmp_path}/archive", spec,
-                        datetime(2024, 12, 31)).collect()
+    archive, clock = f"file://{tmp_path}/archive", datetime(2024, 12, 31)
+    # Stopped before the log is written, then before the requests are completed, then finished.
+    logged = log.read().count()
+    for table, step in ((log, "append"), (approvals, "replace")):
+        with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+            stop.setattr(table, step, _stopped)
+            flow.export(spark, approvals, corrections.read(), log, archive, spec, clock)
+    lines = flow.export(spark, approvals, corrections.read(), log, archive, spec, clock).collect()
+    assert spark.read.text(spec.archive_folder(archive)).count() == len(lines)
+    assert log.read().count() == logged + requests.count()
     n_req = requests.count()
     assert len(lines) == stored.count() + n_req
     assert log.read().where(F.col("corrected_date").isNotNull()).count() >= n_req
