@@ -168,18 +168,20 @@ def _sharing_rare(left_out: DataFrame, members: DataFrame, sets: DataFrame, perc
     have.  Any order gives the same links; rare shingles first makes few pairs.
     """
     groups = members.select("doc", "group").distinct()
+    outside = left_out.select(F.col("a").alias("doc"), F.lit(True).alias("outside")).distinct()
     own = sets.join(groups.select("doc").distinct(), "doc", "left_semi")
     counted = (own.select(F.explode("shingles").alias("shingle"))
                .groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count().toArrow())
     counters = np.zeros(COUNTERS, np.int32)
     counters[counted["counter"].to_numpy()] = np.minimum(counted["count"].to_numpy(), 2**31 - 1)
     rare = stored(own.mapInArrow(_rarest(counters, percent), "doc long, n long, place long, shingle long")
-                  .join(groups, "doc"), "rare-shingles")
-    one = rare.join(left_out.select(F.col("a").alias("doc")).distinct(), "doc", "left_semi").select(
+                  .join(groups, "doc").join(outside, "doc", "left"), "rare-shingles")
+    one = rare.filter("outside").select(
         "shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc", "group", "n", "place")))
     enough = (100 + percent) * F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) >= percent * (
         F.col("n_a") + F.col("n"))
-    return (one.join(rare, (one["shingle"] == rare["shingle"]) & (F.col("group_a") != F.col("group")) & enough)
+    once = F.col("outside").isNull() | (F.col("doc_a") < F.col("doc"))
+    return (one.join(rare, (one["shingle"] == rare["shingle"]) & (F.col("group_a") != F.col("group")) & once & enough)
             .select(F.least("doc_a", "doc").alias("a"), F.greatest("doc_a", "doc").alias("b")).distinct())
 
 
