@@ -17,6 +17,10 @@ PASSES, BITS = 24, 48
 #: Neighbours with which a vector is compared in each order.
 NEIGHBOURS = 48
 BLOCK_ROWS = 1024
+#: Vectors of one cell that are compared in one task, about.
+CELL_ROWS = 8192
+#: More blocks than a cell is ever split into.
+_BLOCKS = 1 << 24
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -49,6 +53,66 @@ def _neighbours(similarity: float):
     return run
 
 
+def _cells(similarity: float, pivots: dict[tuple, np.ndarray]):
+    """Find each vector's nearest pivot, and the cells whose border is near enough for a link across it."""
+    reach = np.sqrt(1 - max(similarity, 0) ** 2)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for (label, dims), part in rows.groupby(["label", rows["vector"].map(len).rename("dims")]):
+                unit = _unit(part["vector"])
+                points = pivots.get((label, dims), np.zeros((1, dims)))
+                along = unit @ points.T
+                cell = along.argmax(axis=1)
+                own = points[cell]
+                apart = np.sqrt(np.maximum((own ** 2).sum(axis=1)[:, None] + (points ** 2).sum(axis=1) - 2 * own @ points.T, 0))
+                near = along.max(axis=1)[:, None] - along <= reach * apart + 1e-6
+                yield part.assign(dims=dims, cell=cell, near=[np.flatnonzero(x) for x in near])
+    return run
+
+
+def _unmet(similarity: float):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of groups with a link between them, from two blocks or within one."""
+        one, two = (rows[rows["block"] == b] for b in key[-2:])
+        found = [np.empty((0, 2), np.int64)]
+        if len(one) and len(two):
+            unit, group = _unit(two["vector"]), two["group"].to_numpy()
+            for at in range(0, len(one), BLOCK_ROWS):
+                some = one[at:at + BLOCK_ROWS]
+                own = some["group"].to_numpy()
+                a, b = np.nonzero((_unit(some["vector"]) @ unit.T >= similarity) & (own[:, None] != group))
+                found.append(np.unique(np.column_stack([own[a], group[b]]), axis=0))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    return run
+
+
+def _links_between(grouped: DataFrame, similarity: float, cell_rows: int) -> DataFrame:
+    """Every pair of groups (``a``, ``b``) of one label that some link joins.
+
+    About one vector in ``cell_rows`` is a pivot, and each vector belongs to
+    the cell of its label's nearest.  Two linked vectors in different cells are
+    both near the border between these, so a pair of cells compares only
+    those; large cells are split into blocks.
+    """
+    kinds = dict(grouped.dtypes)
+    pivots: dict[tuple, list] = {}
+    for label, vector in grouped.filter(F.pmod(F.xxhash64("rep"), F.lit(cell_rows)) == 0).select("label", "vector").collect():
+        pivots.setdefault((label, len(vector)), []).append(vector)
+    cells = stored(grouped.mapInPandas(
+        _cells(similarity, {k: _unit(pd.Series(v)) for k, v in pivots.items()}),
+        f"rep long, label {kinds['label']}, vector {kinds['vector']}, group long, dims int, cell long, near array<long>"), "cells")
+    sizes = cells.groupBy("label", "dims", "cell").agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
+    others = sizes.select("label", "dims", F.col("cell").alias("other"), F.col("blocks").alias("other_blocks"))
+    met = (cells.join(sizes, ["label", "dims", "cell"])
+           .withColumn("block", F.col("cell") * _BLOCKS + F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks")))
+           .withColumn("other", F.explode("near")).join(others, ["label", "dims", "other"])
+           .withColumn("with", F.explode(F.sequence(F.col("other") * _BLOCKS, F.col("other") * _BLOCKS + F.col("other_blocks") - 1))))
+    return (met.select("label", "dims", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                       "block", "group", "vector")
+            .groupBy("label", "dims", "low", "high").applyInPandas(_unmet(similarity), "a long, b long"))
+
+
 def _link_counts(similarity: float):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Count the links between two blocks of one group, or within one."""
@@ -64,16 +128,18 @@ def _link_counts(similarity: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98, seed: int = 0) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98, seed: int = 0,
+                           cell_rows: int = CELL_ROWS) -> DataFrame:
     """Link vectors of one label whose cosine is ``similarity`` or more.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``.  Equal vectors
     count as one from the start.  In each pass the others are sorted by label
     and by the sides on which they lie of random hyperplanes, taken together
     as one number; each is compared with ``NEIGHBOURS`` others before and after
-    it.  Links of all passes are united into groups.  A window is too short for
-    a dense group, so the links within each group are then counted in full,
-    block against block.
+    it.  Links of all passes are united into groups.  In a dense label a window
+    can miss links, so all vectors that may be linked are then compared across
+    groups, and groups with a link between them are joined.  Last, the links
+    within each group are counted in full, block against block.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id linked
     with it, itself included) and ``kept`` (whether it is that vector).
@@ -98,6 +164,11 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98, seed: i
     links = (passes.withColumn("block", F.explode(F.array_distinct(F.array(block, after)))).drop("code")
              .groupBy("block").applyInPandas(_neighbours(similarity), "a long, b long"))
     groups = stored(linked_groups(links), "vector-groups")
+    grouped = same.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "rep", "label", "vector", F.coalesce("group", "rep").alias("group"))
+    between = stored(_links_between(grouped, similarity, cell_rows), "links-between")
+    groups = stored(linked_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(between)),
+                    "vector-groups")
 
     members = groups.select("node", "group").union(groups.select("group", "group")).distinct()
     sized = members.join(members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), "group")

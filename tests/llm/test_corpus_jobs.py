@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,23 @@ def test_vectors(spark):
     assert found == {i: (0, i) for i, *_ in data} | {3: (2, 3), 4: (2, 3), 5: (2, 3)}
 
 
+def test_vectors_of_a_dense_label_are_all_linked(spark):
+    rng = np.random.default_rng(3)
+    spread = rng.standard_normal((3000, 64)) * 0.22 / 8
+    spread[1500:1600] = spread[:100] + rng.standard_normal((100, 64)) * 0.19 / 8
+    x = spread + np.eye(64)[0]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    similarity = 0.98
+    linked = unit @ unit.T >= similarity
+    np.fill_diagonal(linked, False)
+    expected = _groups(len(x), np.argwhere(np.triu(linked)).tolist())
+    vectors = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    for cell_rows in (400, 8192):
+        rows = near_duplicate_vectors(vectors, similarity, cell_rows=cell_rows).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == {
+            i: (n, expected[i]) for i, n in enumerate(linked.sum(axis=1).tolist())}
+
+
 def test_mix_reaches_targets(documents, empty, texts):
     rows = words_taken(*mix_sources(documents, (3, 1, 2), 1.5, 2.0, block_words=50)).collect()
     assert len(rows) == len(texts) and all(r.taken <= 2 * r.size for r in rows)
