@@ -15,7 +15,7 @@ MAX_REPEATED_PERCENT = 50
 
 #: Marks that fill menus, tables and shouted or broken lines.
 LINE_MARKS = r"[#*$%&<>|»›•·!]"
-#: Share of a line's characters that may be such marks.
+#: Share of a line's characters that may be such marks; a single one never counts against a line.
 MAX_MARKS = 0.05
 #: Phrases of notices and page furniture.
 NOTICES = ("all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
@@ -26,7 +26,24 @@ NOTICES = ("all rights reserved", "terms of use", "terms of service", "privacy p
 NOTICE_CHARS = 200
 #: A line of this length without any sentence end is a list or a menu and no heading.
 UNFINISHED_CHARS = 120
-SENTENCE_END = "[.!?…。！？]"
+#: The ellipsis, and the characters with the Unicode property Sentence_Terminal, which Java's patterns lack.
+SENTENCE_END = (r"[…"
+                r"!.?\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u104A\u104B\u1362"
+                r"\u1367\u1368\u166E\u1735\u1736\u17D4\u17D5\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B4E\u1B4F\u1B5A\u1B5B"
+                r"\u1B5E\u1B5F\u1B7D-\u1B7F\u1C3B\u1C3C\u1C7E\u1C7F\u2024\u203C\u203D\u2047-\u2049\u2CF9-\u2CFB\u2E2E\u2E3C"
+                r"\u2E53\u2E54\u2E60\u2E61\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9"
+                r"\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFE12\uFE15\uFE16\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61"
+                r"\x{10A56}\x{10A57}\x{10F55}-\x{10F59}\x{10F86}-\x{10F89}\x{11047}\x{11048}\x{110BE}-\x{110C1}"
+                r"\x{11141}-\x{11143}\x{111C5}\x{111C6}\x{111CD}\x{111DE}\x{111DF}\x{11238}\x{11239}\x{1123B}\x{1123C}"
+                r"\x{112A9}\x{113D4}\x{113D5}\x{1144B}\x{1144C}\x{115C2}\x{115C3}\x{115C9}-\x{115D7}\x{11641}\x{11642}"
+                r"\x{1173C}-\x{1173E}\x{11944}\x{11946}\x{11A42}\x{11A43}\x{11A9B}\x{11A9C}\x{11C41}\x{11C42}"
+                r"\x{11EF7}\x{11EF8}\x{11F43}\x{11F44}\x{16A6E}\x{16A6F}\x{16AF5}\x{16B37}\x{16B38}\x{16B44}\x{16D6E}\x{16D6F}"
+                r"\x{16E98}\x{1BC9F}\x{1DA88}"
+                r"]")
+#: Letters of scripts that end sentences with a space, or part clauses and sentences alike.
+UNMARKED_LETTERS = r"[\p{IsThai}\p{IsLao}\p{IsTibetan}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Viet}]"
+#: A line with this share of such letters is prose in that script, not a menu that names a language.
+MIN_UNMARKED = 0.1
 #: Share of the characters that a document may lose with its lines.
 MAX_LOST = 0.5
 
@@ -34,8 +51,9 @@ MAX_LOST = 0.5
 def _line_fails(line: Column) -> Column:
     """Whether a line breaks a rule: navigation, punctuation or boilerplate."""
     length = F.length(line)
-    marked = F.regexp_count(line, F.lit(LINE_MARKS)) > MAX_MARKS * length
-    unfinished = (length >= UNFINISHED_CHARS) & ~F.regexp_like(line, F.lit(SENTENCE_END))
+    marked = F.regexp_count(line, F.lit(LINE_MARKS)) > F.greatest(F.lit(1), MAX_MARKS * length)
+    unfinished = ((length >= UNFINISHED_CHARS) & ~F.regexp_like(line, F.lit(SENTENCE_END))
+                  & (F.regexp_count(line, F.lit(UNMARKED_LETTERS)) < MIN_UNMARKED * length))
     notice = (length <= NOTICE_CHARS) & F.regexp_like(F.lower(line), F.lit("|".join(NOTICES)))
     return marked | unfinished | notice
 

@@ -77,6 +77,19 @@ def test_quality_measures(documents, empty):
     assert clean_lines(empty).count() == 0
 
 
+def test_prose_of_all_scripts_is_kept(spark):
+    # Made-up words; only the script and its sentence marks matter.
+    def prose(letters, mark, gap=" "):
+        rng = random.Random(letters)
+        return gap.join("".join(rng.choices(letters, k=5)) for _ in range(60)) + mark
+    clean = [prose("कखगघचछजझ", "।"), prose("কখগঘচছজঝ", "।"), prose("ابپتٹثج", "۔"), prose("ابتثجحخ", "؟"), prose("աբգդեզէ", "։"),
+             prose("አበገደሀወዘ", "።"), prose("กขคงจฉชซ", ""), prose("ཀཁགངཅཆཇ", "།"), prose("abcdefg", ".") + "\nNo!\nR&D"]
+    menu = prose("abcdefg", "") + " ไทย"
+    rows = clean_lines(spark.createDataFrame(list(enumerate([*clean, menu])), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.kept, r.lost_chars) for r in rows} == {
+        **{i: (True, 0) for i in range(len(clean))}, len(clean): (False, len(menu))}
+
+
 def _groups(n, links):
     group = list(range(n))
     for a, b in links:
