@@ -27,12 +27,22 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
                    "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                    "toolbar", "widget"}
+#: Words that stand beside these in names such as site-footer or comment-list.
+PLAIN_NAMES = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "form", "global", "header", "icons", "inner",
+               "item", "items", "left", "link", "links", "list", "main", "overlay", "posts", "primary", "right", "secondary",
+               "section", "site", "top"}
 CONTENT = {"article", "main"}
 
 #: Pages compared in one task at a time.
 BLOCK_PAGES = 256
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a whole class name, id or role speaks of furniture: comment-list does, tag-search does not."""
+    words = set(name.replace("_", "-").split("-")) - {""}
+    return bool(words & FURNITURE_NAMES) and words <= FURNITURE_NAMES | PLAIN_NAMES
+
+
 class _Lines(HTMLParser):
     """Cuts a page into lines, one for each block, and tells content from furniture."""
 
@@ -55,13 +65,15 @@ class _Lines(HTMLParser):
 
     def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         above = self.open[-1][1] if self.open else "other"
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v
-                 for w in v.lower().replace("-", " ").replace("_", " ").split()}
-        if above == "furniture" or tag in FURNITURE or (tag not in ("html", "body") and names & FURNITURE_NAMES):
-            return "furniture"
-        if tag == "header" and above != "content":
+        if above == "furniture" or tag in FURNITURE:
             return "furniture"
-        return "content" if tag in CONTENT or ("role", "main") in attrs else above
+        if tag in CONTENT or ("role", "main") in attrs:
+            # Readers' comments are often articles too, so one under such a name counts only if there is no other.
+            return "doubtful" if above in ("named", "doubtful") and tag == "article" else "content"
+        if tag not in ("html", "body") and any(_names_furniture(name) for k, v in attrs if k in ("class", "id", "role") and v
+                                               for name in v.lower().split()):
+            return "named"
+        return "furniture" if tag == "header" and above not in ("content", "doubtful", "named") else above
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -74,7 +86,7 @@ class _Lines(HTMLParser):
                     self._leave(closed)
         if tag not in VOID:
             kind = self._kind(tag, attrs)
-            if tag in INLINE and kind == "furniture" and (not self.open or self.open[-1][1] != kind):
+            if tag in INLINE and kind != (self.open[-1][1] if self.open else "other"):
                 self._end_line()
             self.open.append((tag, kind))
 
@@ -94,7 +106,8 @@ def page_lines(html: str | None) -> list[tuple[str, str]]:
     parser.feed(html or "")
     parser.close()
     parser._end_line()
-    return parser.lines
+    kinds = {"named": "furniture", "doubtful": "furniture" if any(k == "content" for _, k in parser.lines) else "content"}
+    return [(text, kinds.get(kind, kind)) for text, kind in parser.lines]
 
 
 def shared_lines(one: list[str], two: list[str]) -> set[int]:

@@ -13,7 +13,7 @@ from feedhouse.llm.line_quality import clean_lines
 from feedhouse.llm.linking import linked_groups
 from feedhouse.llm.near_duplicates import near_duplicates
 from feedhouse.llm.packing import pack_documents
-from feedhouse.llm.page_text import extract_main_text, shared_lines
+from feedhouse.llm.page_text import extract_main_text, page_lines, shared_lines
 from feedhouse.llm.repeated_passages import remove_repeats
 from feedhouse.llm.sharding import shard_documents, shuffled_number
 from feedhouse.llm.source_mix import mix_sources, mixed_documents, words_taken
@@ -220,6 +220,15 @@ def test_page_text(spark):
         1: "Story 1 & more text", 2: "Story 2 & more text", 3: "T\nA b\nSame", 4: "", 5: "", 6: "T\nA b\nSame", 7: "T\nA b\nSame"}
 
 
+def test_class_names_do_not_hide_articles():
+    story = "<article class='{}'><p>Story</p></article>"
+    for page in (story.format("post tag-search"), story.format("category-social"), story.format("search"),
+                 f"<div class='sidebar'>Menu{story.format('')}</div>", "<div class='search'><main>Story</main></div>",
+                 "<div class='content has-sidebar'>Story</div><div class='site-footer'>Foot</div>",
+                 story.format("") + "<ol class='comment-list'><li><article>Hi</article></li></ol>"):
+        assert [text for text, kind in page_lines(page) if kind != "furniture"] == ["Story"], page
+
+
 def test_shared_lines_are_longest():
     rng = random.Random(2)
     for _ in range(200):
