@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,7 +34,11 @@ PLAIN_NAMES = {"area", "bar", "block", "body", "bottom", "box", "button", "butto
 CONTENT = {"article", "main"}
 
 #: Pages compared in one task at a time.
-BLOCK_PAGES = 256
+BLOCK_PAGES = 512
+#: Pages before and after a page with which it is compared.
+NEIGHBOURS = 4
+#: So many neighbours must be left to tell furniture within a marked article.
+LEAST_IN_ARTICLE = 3
 
 
 def _names_furniture(name: str) -> bool:
@@ -138,14 +142,25 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]] | None) -> str:
-    """Drop furniture and what a neighbouring page has too; lines of an article element stay."""
-    shared: set[int] = set()
-    if neighbour and neighbour != lines:
-        shared = shared_lines([t for t, _ in lines], [t for t, _ in neighbour])
-    marked = any(kind == "content" for _, kind in lines)
-    return "\n".join(text for i, (text, kind) in enumerate(lines)
-                     if kind == "content" or (kind == "other" and not marked and i not in shared))
+def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
+    """Drop furniture and the lines that neighbouring pages have too.
+
+    A neighbour that shares over half of the text in question is a copy of the
+    page, such as its print version, and says nothing about furniture.  Of the
+    others, half must have a line for it to go; within a marked article, more
+    than half of at least ``LEAST_IN_ARTICLE``.
+    """
+    wanted = "content" if any(kind == "content" for _, kind in lines) else "other"
+    own = [text for text, kind in lines if kind == wanted]
+    size = sum(map(len, own))
+    shared = [shared_lines(own, [text for text, _ in page]) for page in neighbours]
+    telling = [places for places in shared if 2 * sum(len(own[i]) for i in places) <= size]
+    times = Counter(i for places in telling for i in places)
+    if wanted == "other":
+        least = max(1, (len(telling) + 1) // 2)
+    else:
+        least = len(telling) // 2 + 1 if len(telling) >= LEAST_IN_ARTICLE else len(telling) + 1
+    return "\n".join(text for i, text in enumerate(own) if times[i] < least)
 
 
 def _packed(lines: list[tuple[str, str]]) -> bytes:
@@ -167,12 +182,11 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _compared(key: tuple, pages: pd.DataFrame) -> pd.DataFrame:
     pages = pages.sort_values("place")
     lines = [_unpacked(x) for x in pages["lines"]]
-    hosts = pages["host"].tolist()
+    hosts, at = pages["host"].tolist(), pages["place"].tolist()
     texts = []
     for i, own in enumerate(lines):
-        # The page before in the order of paths, or the one after for the first of a host.
-        near = next((j for j in (i - 1, i + 1) if 0 <= j < len(lines) and hosts[j] == hosts[i]), None)
-        texts.append(main_text(own, lines[near] if near is not None else None))
+        near = range(max(i - NEIGHBOURS, 0), min(i + NEIGHBOURS + 1, len(lines)))
+        texts.append(main_text(own, [lines[j] for j in near if j != i and hosts[j] == hosts[i]]) if at[i] // BLOCK_PAGES == key[0] else "")
     pages = pages.assign(text=texts)
     return pages.loc[pages["place"] // BLOCK_PAGES == key[0], ["page_id", "url", "text"]]
 
@@ -181,18 +195,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return ``page_id``, ``url`` and ``text`` (the article's blocks, one a line) for every page.
 
     Pages are sorted by host and path, and each is aligned with its nearest
-    neighbour on the same host: lines that both have are furniture.  A page
-    that marks its article (``article``, ``main``) keeps the lines in there
-    even if a neighbour repeats them, and no others.  Menus, headers, footers,
-    forms, adverts and comments that are marked as such always go.  A page
-    without another on its host, or equal to its neighbour, is told by its
-    marks alone.  A null page has an empty text.
+    neighbours on the same host: lines that most of them have are furniture,
+    copies of the page aside.  A page that marks its article (``article``,
+    ``main``) keeps no lines from elsewhere.  Menus, headers, footers, forms,
+    adverts and comments that are marked as such always go.  A page with no
+    neighbours but copies is told by its marks alone.  A null page has an empty
+    text.
     """
     keyed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parsed = keyed.mapInPandas(
         _parsed, "page_id long, url string, host string, path string, lines binary")
     placed = numbered(parsed, "host", "path", "page_id", name="place")
-    near = F.array_distinct(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)),
+    near = F.array_distinct(F.transform(F.array(F.lit(-NEIGHBOURS), F.lit(0), F.lit(NEIGHBOURS)),
                                         lambda d: F.floor((F.col("place") + d) / BLOCK_PAGES)))
     return (placed.withColumn("block", F.explode(near))
             .groupBy("block").applyInPandas(_compared, "page_id long, url string, text string"))

@@ -220,6 +220,16 @@ def test_page_text(spark):
         1: "Story 1 & more text", 2: "Story 2 & more text", 3: "T\nA b\nSame", 4: "", 5: "", 6: "T\nA b\nSame", 7: "T\nA b\nSame"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = lambda k: [f"Story {k} has a line {i}" for i in range(6)]
+    page = lambda lines: "".join(f"<div>{x}</div>" for x in ["Top", *lines, "Bottom"])
+    marked = lambda lines: "<article>" + "".join(f"<p>{x}</p>" for x in [*lines, "Tell a friend"]) + "</article>"
+    texts = [story(0), [*story(0)[:5], "Printed"], *(story(k) for k in range(1, 5))]
+    data = [(i, f"http://a/{i}", page(x)) for i, x in enumerate(texts)] + [(i + 10, f"http://b/{i}", marked(x)) for i, x in enumerate(texts)]
+    rows = extract_main_text(spark.createDataFrame(data, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i + k: "\n".join(x) for i, x in enumerate(texts) for k in (0, 10)}
+
+
 def test_class_names_do_not_hide_articles():
     story = "<article class='{}'><p>Story</p></article>"
     for page in (story.format("post tag-search"), story.format("category-social"), story.format("search"),
