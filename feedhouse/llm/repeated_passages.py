@@ -18,6 +18,8 @@ GRAM = 16
 CUT_WINDOWS = 35
 #: Cuts that are sorted together; a gram's cuts always are.
 BLOCK_ROWS = 10_000
+#: A gram that more texts than this share is not sorted; its strings are dealt one by one.
+MOST_TEXTS = 10_000
 
 _U = np.uint64
 
@@ -211,7 +213,25 @@ def _spans(length: int):
     return run
 
 
-def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
+def _common_spans(cuts: DataFrame, length: int) -> DataFrame:
+    """Repeated parts of cuts whose grams too many texts share to be sorted in one task.
+
+    Equal cuts are merged first: all but those of the smallest document have
+    occurred before.  The strings of the others then meet by a digest of the
+    whole string, so a gram is spread over as many tasks as it has strings.
+    """
+    span = lambda rows, size: rows.filter("doc_id > first").select(
+        "doc_id", "version", F.col("start").alias("begin"), (F.col("start") + size).alias("end"))
+    merged = stored(cuts.join(cuts.groupBy("cut").agg(F.min("doc_id").alias("first")), "cut"), "common-cuts")
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("cut") - length))
+    strings = stored(merged.filter("doc_id = first").withColumn("at", at).select(
+        "doc_id", "version", (F.col("start") + F.col("at")).alias("start"),
+        F.unhex(F.md5(F.substring("cut", F.col("at") + 1, F.lit(length)))).alias("string")), "common-strings")
+    firsts = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return span(merged, F.octet_length("cut")).union(span(strings.join(firsts, "string"), F.lit(length)))
+
+
+def repeated_spans(documents: DataFrame, length: int = 50, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Byte ranges covered by a string of ``length`` bytes that a document with a smaller id has too.
 
     Returns ``doc_id``, ``version`` (a hash of the text), ``begin`` and
@@ -219,7 +239,8 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     takes no further part.  Every string of ``length`` bytes is assigned to the
     smallest gram within it, so equal strings meet in one place.  Grams of a
     single text are dropped; around the others, short cuts of the text are
-    dealt by gram, and their suffixes are sorted block by block.
+    dealt by gram, and their suffixes are sorted block by block.  Grams of more
+    than ``most_texts`` texts would fill a task; their strings are dealt singly.
     """
     texts = _texts(documents)
     known = stored(texts.select("doc_id", "version", F.octet_length("bytes").cast("long").alias("size"),
@@ -230,14 +251,23 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
 
     grams = texts.select("version", "bytes").mapInArrow(_grams(length), "version long, gram long")
     same = Window.partitionBy("gram")
-    shared = stored(grams.withColumns({"least": F.min("version").over(same), "most": F.max("version").over(same)})
-                    .filter("least < most").select("version", "gram"), "grams")
-    wanted = (shared.groupBy("version").agg(F.collect_set("gram").alias("grams"))
-              .join(firsts.select("version", F.col("first").alias("doc_id")), "version"))
-    cuts = texts.join(wanted, ["doc_id", "version"]).mapInArrow(
-        _cuts(length), "gram long, doc_id long, version long, start long, cut binary")
-    return stored(cuts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _spans(length), "doc_id long, version long, begin long, end long").unionByName(copies), "spans")
+    shared = stored(grams.withColumns({"least": F.min("version").over(same), "most": F.max("version").over(same),
+                                       "common": F.count("*").over(same) > most_texts})
+                    .filter("least < most").select("version", "gram", "common"), "grams")
+
+    def cuts(grams: DataFrame) -> DataFrame:
+        wanted = (grams.groupBy("version").agg(F.collect_set("gram").alias("grams"))
+                  .join(firsts.select("version", F.col("first").alias("doc_id")), "version"))
+        return texts.join(wanted, ["doc_id", "version"]).mapInArrow(
+            _cuts(length), "gram long, doc_id long, version long, start long, cut binary")
+
+    spans = cuts(shared.filter("not common")).repartition("gram").sortWithinPartitions("gram").mapInArrow(
+        _spans(length), "doc_id long, version long, begin long, end long").unionByName(copies)
+    common = shared.filter("common")
+    if not common.isEmpty():
+        found = stored(cuts(common).select("doc_id", "version", "start", "cut"), "common")
+        spans = spans.unionByName(_common_spans(found, length))
+    return stored(spans, "spans")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -288,7 +318,8 @@ def _without(whole_characters: bool):
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 50, whole_characters: bool = False,
+                   most_texts: int = MOST_TEXTS) -> DataFrame:
     """Take out of each text what a document with a smaller id has too.
 
     Adds ``removed``, the ranges taken out (in bytes of UTF-8), and
@@ -298,7 +329,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, whole_characters: boo
     not count against each other.  With ``whole_characters``, ranges shrink to
     whole characters, so that the rest is valid text.
     """
-    spans = repeated_spans(documents, length).groupBy("doc_id", "version").agg(
+    spans = repeated_spans(documents, length, most_texts).groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("begin", "end")).alias("_spans"))
     text = F.coalesce("text", F.lit(""))
     joined = (documents.withColumn("_version", F.xxhash64(text)).join(

@@ -128,8 +128,9 @@ def test_repeats_are_removed(documents, empty, texts):
             if seen.setdefault(raw[p:p + 50], i) < i:
                 gone.update(range(p, p + 50))
         expected[i] = bytes(b for p, b in enumerate(raw) if p not in gone)
-    for r in remove_repeats(documents).collect():
-        assert bytes(r.kept_bytes) == expected[r.doc_id]
+    for most_texts in (10_000, 5, 0):
+        for r in remove_repeats(documents, most_texts=most_texts).collect():
+            assert bytes(r.kept_bytes) == expected[r.doc_id]
     for r in remove_repeats(documents, whole_characters=True).collect():
         bytes(r.kept_bytes).decode()
     assert remove_repeats(empty).count() == 0
