@@ -19,8 +19,8 @@ from feedhouse.llm.source_mix import mixed_documents
 from feedhouse.llm.steps import stored
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
-#: Shorter than any passage of 50 words, longer than phrases that texts share by chance.
-PASSAGE_BYTES = 200
+#: The least that a passage of more than 50 words can have: 51 letters and the gaps between them.
+PASSAGE_BYTES = 101
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = (3, 1, 2), 1.5, 2.0
 SEQUENCE_TOKENS, END_ID = 2048, 1
 

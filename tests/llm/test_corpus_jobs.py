@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from feedhouse.llm.line_quality import clean_lines
 from feedhouse.llm.linking import linked_groups
 from feedhouse.llm.near_duplicates import near_duplicates
@@ -136,6 +137,13 @@ def test_repeats_are_removed(documents, empty, texts):
     assert remove_repeats(empty).count() == 0
 
 
+def test_pipeline_cuts_passages_of_short_words(spark):
+    passage = " ".join(random.Random(4).choices("abcdefgh", k=51))
+    rows = [(i, f"{i}{passage}{i}", "en", "a", None, "x") for i in range(2)]
+    left = cut_repeated_passages(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert {r.doc_id: r.text for r in left} == {0: f"0{passage}0", 1: "11"}
+
+
 def test_token_counts(documents, texts):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
