@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedhouse.llm.filter_audit import audit_filters
+from feedhouse.llm.language import learn_languages, predict_languages
 from feedhouse.llm.line_quality import clean_lines
 from feedhouse.llm.near_duplicates import near_duplicates
 from feedhouse.llm.packing import pack_documents
 from feedhouse.llm.page_text import extract_main_text
 from feedhouse.llm.repeated_passages import remove_repeats
 from feedhouse.llm.sharding import shard_documents
+from feedhouse.llm.source_divergence import source_divergence
 from feedhouse.llm.source_mix import mix_sources, words_taken
 from feedhouse.llm.token_counts import count_tokens
 from feedhouse.llm.url_rules import judge_urls
@@ -97,3 +100,22 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's target."""
     return words_taken(*mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from training."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    network = learn_languages(documents.filter(~held_out))
+    return predict_languages(documents.select("doc_id", "text"), network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence(_table(spark, folder, "documents"))

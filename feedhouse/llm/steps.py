@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LOW_BITS = (1 << 33) - 1
 
+#: Bytes of a text that are split into words at a time.
+PIECE_BYTES = 1 << 20
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared work folder and read it back.
@@ -59,3 +64,12 @@ def numbered(df: DataFrame, *order: Column | str, name: str = "row_number") -> D
 def word_count(text: Column) -> Column:
     """Words in a text; none for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A long text in parts of about ``size`` bytes that end before a space, so that no word is cut."""
+    start = 0
+    while (stop := text.find(b" ", start + size)) >= 0:
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
