@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Texts per language that the network learns from, and windows taken evenly from each.
-SAMPLE_TEXTS, SAMPLE_WINDOWS = 1500, 6
+SAMPLE_TEXTS, SAMPLE_WINDOWS = 1000, 6
 #: Bytes in a window, and numbers that stand for a byte.
 WINDOW, EMBEDDING = 128, 8
 #: Widths of the filters in bytes, and filters of each width.
