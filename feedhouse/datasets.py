@@ -8,7 +8,7 @@ case.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -64,18 +64,25 @@ def identity() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """One feed: where its rows go and how they are checked and loaded."""
+    """One feed: where its rows go and how they are checked and loaded.
+
+    ``upsert`` merges on ``key``, ``append`` adds all rows, and ``replace``
+    leaves only the rows of the last file.  With ``null_keys_match``, missing
+    parts of a key equal each other; otherwise a row that lacks one is always
+    inserted.  With ``adhoc_replaces``, ad-hoc files replace the table of an
+    upserting feed.
+    """
 
     name: str
     target_table: str = "event_store"
     key: tuple[str, ...] = ("example_id",)
     load_mode: str = "upsert"
-    fields: tuple[str, ...] = tuple(EVENT_FIELDS)
     rules: tuple[Rule, ...] = tuple(EVENT_RULES)
     enabled: bool = True
+    null_keys_match: bool = False
+    adhoc_replaces: bool = False
     quality_hook: Callable[[], dict] | None = None
     transform_hook: Callable[[], dict] | None = None
-    options: dict = field(default_factory=dict)
 
     def __post_init__(self):
         if self.load_mode not in LOAD_MODES:
@@ -84,3 +91,12 @@ class DatasetSpec:
 
 QUALITY_HOOKS = {"QUILLMARK": quillmark_quality}
 TRANSFORM_HOOKS = {"BREVANT": brevant_transform}
+
+#: The event feeds with a table of their own.
+EVENT_DATASETS = [
+    DatasetSpec("HALVORN", "events", adhoc_replaces=True),
+    DatasetSpec("QUILLMARK", "account_events", key=("example_id", "account_ref"), null_keys_match=True, adhoc_replaces=True),
+    DatasetSpec("BREVANT", "enroll_events", load_mode="append"),
+    DatasetSpec("OSTREL", "dispense_events", load_mode="append", rules=(Rule("example_id", "not_null"),)),
+    DatasetSpec("TAMINEX", "current_events", load_mode="replace"),
+]

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.catalog import read_table
-from feedhouse.datasets import EVENT_FIELDS
+from feedhouse.datasets import EVENT_DATASETS, EVENT_FIELDS
 from feedhouse.functions.text import compact_timestamp, plain_decimal
 from feedhouse.operators import ledger as led
 from feedhouse.operators import loads
 from feedhouse.plans import ingest as plan
-from feedhouse.plans.store import TableStore, VersionedTable
+from feedhouse.plans import settings_ingest as settings
+from feedhouse.plans.partitioned import PartitionedTable
+from feedhouse.plans.store import AppendTable, TableStore, VersionedTable
 from feedhouse.session import new_work_dir
 
 CLOCK = datetime(2025, 1, 2, 0, 0, 0)
@@ -224,6 +226,15 @@ def load_in_sequence_retry(spark: SparkSession, folder: str) -> DataFrame:
     return plan.load_in_sequence(spark, ledger, tgt, rows_of, CLOCK + timedelta(hours=1), work)
 
 
+def ingest_by_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Five feeds ingested in one run, each by its own settings; the rows of all five tables."""
+    work = new_work_dir(spark, "by-settings")
+    table = PartitionedTable(spark, f"{work}/tables", settings.TABLE_SCHEMA)
+    ledger = AppendTable(spark, f"{work}/ledger", None, settings.LEDGER_SCHEMA)
+    settings.ingest_by_settings(spark, read_table(spark, folder, "event_rows"), EVENT_DATASETS, table, ledger, work, CLOCK)
+    return table.read().select("provider", *EVENT_FIELDS, "source_data")
+
+
 _B = """(SELECT TRY_CAST(trim(example_id) AS BIGINT) AS example_id, event_category, event_text, account_ref,
     CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(amount AS DECIMAL(18,2)) END AS amount,
     CASE WHEN regexp_full_match(event_time, '[0-9]{14}') THEN try_strptime(event_time, '%Y%m%d%H%M%S') END AS event_time,
