@@ -19,6 +19,8 @@ from feedhouse.functions.names import (CONTROL_SUFFIXES, DATA_SUFFIXES, feed_kin
 from feedhouse.functions.text import ends_with_ci, whole_seconds
 
 EMPTY_SOURCE = "Empty Source"
+#: Connections whose modification times tell that a known file has changed.
+TIMED_CONNECTIONS = ("S3", "FOLDER")
 
 
 def is_data_file(name) -> Column:
