@@ -297,7 +297,7 @@ _FOLDER = """p.provider || '/' || split_part(p.data_raw_key, '/', 2) || '/' || p
 _STAGE_KEY = f"""(SELECT p.*, {_FOLDER} || '/' || p.target_table || '_' || p.seq || '.parquet' AS stage_key_new,
        {_FOLDER} || '/' || p.target_table || '_' || p.seq || '_QUARANTINE.parquet' AS quarantine_key
     FROM (SELECT *, CASE WHEN feed_type IS NOT NULL THEN extract_end ELSE data_modified END AS d FROM {_PENDING}) p)"""
-_FAILED = """list_filter([
+FAILED_CHECKS_SQL = """list_filter([
     CASE WHEN example_id IS NULL THEN 'example_id is NULL' END,
     CASE WHEN NOT coalesce(regexp_full_match(trim(example_id), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false)
          THEN 'example_id has non-numeric values' END,
@@ -320,7 +320,7 @@ _KEPT_LINES = f"""(SELECT p.data_file, p.record_id, p.seq, min(e.line_number) AS
     GROUP BY p.data_file, p.record_id, p.seq, e.file_modified, NULLIF(e.example_id, ''), NULLIF(e.event_category, ''),
       NULLIF(e.event_text, ''), NULLIF(e.account_ref, ''), NULLIF(e.amount, ''), NULLIF(e.event_time, ''))"""
 _CHECKED = f"""(SELECT *, CASE WHEN field_count <> 6 THEN ['row has ' || field_count || ' fields, expected 6']
-                             ELSE {_FAILED} END AS fc FROM {_KEPT_LINES})"""
+                             ELSE {FAILED_CHECKS_SQL} END AS fc FROM {_KEPT_LINES})"""
 STAGE_FILES_SQL = f"""
   SELECT data_file, line_number, seq AS sequence_number, len(fc) = 0 AS passed, fc AS failed_checks FROM {_CHECKED}"""
 WRITE_STAGE_SQL = f"""

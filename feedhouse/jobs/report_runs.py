@@ -15,6 +15,7 @@ from feedhouse.jobs.reporting import PERIOD_END, PERIOD_START, TOP_REGIONS_REPOR
 from feedhouse.jobs.snapshots import period_export_sql
 from feedhouse.operators import snapshots
 from feedhouse.plans import reporting as plan
+from feedhouse.plans.destinations import export_destinations as export_to_all
 from feedhouse.plans.store import AppendTable
 from feedhouse.session import new_work_dir
 
@@ -99,6 +100,12 @@ def restatement_export(spark: SparkSession, folder: str) -> DataFrame:
                               p.report_end_date, EXPORT_CLOCK, restatement=True)
 
 
+def export_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every text file that the stored periods give, for three text destinations; workbooks are written too."""
+    work, snaps, log = _stores(spark, folder, "destinations")
+    return export_to_all(snaps.read(), log, f"{work}/archive", SPEC, EXPORT_CLOCK)
+
+
 SQL_QUERY_SQL = """
   SELECT count(*) AS row_count, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales
   FROM order_facts WHERE region = 'Pell Coast'"""
@@ -125,3 +132,24 @@ BACKFILL_REPORT_PERIODS_SQL = """
   FROM c JOIN r ON c.s = r.s AND c.e = r.e AND c.region = r.region WHERE r.rk <= 5 GROUP BY ALL"""
 EXPORT_SNAPSHOT_SQL = period_export_sql("RCP_ALDER_Top_Regions_20241231120000.csv")
 RESTATEMENT_EXPORT_SQL = period_export_sql("RCP_ALDER_Top_Regions_20241231120000_RESTATE.csv")
+_FIELDS = ["region", "product_category", "CAST(total_sales AS VARCHAR)", "CAST(total_orders AS VARCHAR)", "CAST(region_rank AS VARCHAR)"]
+
+
+def _quoted(sep: str) -> str:
+    return f" || '{sep}' || ".join(
+        f"CASE WHEN regexp_matches({c}, '[{sep}\"\\r\\n]') THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE coalesce({c}, '') END" for c in _FIELDS)
+
+
+_PLAIN = " || '|' || ".join(f"coalesce({c}, '')" for c in _FIELDS)
+EXPORT_DESTINATIONS_SQL = f"""
+  WITH r AS (SELECT * FROM report_snapshots QUALIFY row_number() OVER (
+               PARTITION BY report_start_date, report_end_date, report_record_id ORDER BY inserted_on DESC, report_run_id DESC) = 1),
+  t AS (SELECT report_start_date AS s, report_end_date AS e, count(*) AS n, coalesce(sum(total_sales), 0) AS x FROM r GROUP BY ALL)
+  SELECT 'CSV' AS destination, report_start_date, report_end_date, {_quoted(',')} AS line FROM r
+  UNION ALL SELECT 'COUNTED', report_start_date, report_end_date, {_quoted('|')} FROM r
+  UNION ALL SELECT 'TRAILER', report_start_date, report_end_date, {_PLAIN} FROM r
+  UNION ALL SELECT 'CSV', s, e, 'region,product_category,total_sales,total_orders,region_rank' FROM t
+  UNION ALL SELECT 'COUNTED', s, e, 'Records|' || n FROM t
+  UNION ALL SELECT 'TRAILER', s, e, 'H2024123122' FROM t
+  UNION ALL SELECT 'TRAILER', s, e, 'F' || lpad(CAST(n AS VARCHAR), 9, '0') || CASE WHEN x < 0 THEN '-' ELSE '+' END
+    || lpad(CAST(abs(CAST(x AS DECIMAL(38,2))) AS VARCHAR), 14, '0') FROM t"""

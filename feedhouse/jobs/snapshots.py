@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +11,7 @@ from feedhouse.catalog import read_table
 from feedhouse.jobs.reporting import PERIOD_END, PERIOD_START
 from feedhouse.operators import exports, reports, snapshots
 from feedhouse.session import new_work_dir
-from feedhouse.sources.landing import write_bytes
-from feedhouse.sources.workbooks import workbook_bytes
+from feedhouse.sources.workbooks import write_workbooks
 
 TRAILER_RUN_DATE = date(2024, 3, 5)
 RECEIPT_DELAY = timedelta(minutes=10)
@@ -139,34 +137,13 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("region", "product_category", "sales_amount", "order_id", "order_date", "report_run_id")
 
 
-def _workbook_writer(archive: str, columns: list[str]):
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = pd.Timestamp(pdf["report_start_date"].iloc[0])
-        name = f"{REPORT_RECIPIENT}_{REPORT_NAME}_{start:%Y%m%d%H%M%S}.xlsx"
-        body = pdf.sort_values("report_record_id")[columns]
-        rows = [columns] + [[None if pd.isna(v) else (float(v) if hasattr(v, "as_tuple") else v)
-                             for v in r] for r in body.itertuples(index=False)]
-        data = workbook_bytes([("sheet1", rows)])
-        write_bytes(f"{archive}/{name}", data)
-        return pd.DataFrame({"workbook": [name], "rows": [len(body)], "bytes": [len(data)],
-                             "path": [f"{archive}/{name}"]})
-    return build
-
-
 def export_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     """One single-sheet workbook per stored period (latest row per record)."""
-    snap = snapshot_table(spark, folder)
-    latest = snapshots.latest_per_record(snap)
+    latest = snapshots.latest_per_record(snapshot_table(spark, folder))
     columns = ["region", "product_category", "total_sales", "total_orders", "region_rank"]
     archive = f"{new_work_dir(spark, 'workbooks')}/{REPORT_RECIPIENT.lower()}/{REPORT_NAME.lower()}"
-    counts = latest.groupBy("report_start_date", "report_end_date").count()
-    too_big = counts.where(F.col("count") >= 1_048_576).limit(1).count()
-    if too_big:
-        raise ValueError("a period holds more rows than one sheet can")
-    out = latest.select("report_start_date", "report_end_date", "report_record_id", *columns) \
-        .groupBy("report_start_date", "report_end_date") \
-        .applyInPandas(_workbook_writer(archive, columns), "workbook string, rows long, bytes long, path string")
-    return out.persist()
+    name = F.concat(F.lit(f"{REPORT_RECIPIENT}_{REPORT_NAME}_"), F.date_format("report_start_date", "yyyyMMddHHmmss"))
+    return write_workbooks(latest.withColumn("workbook", name), columns, "report_record_id", archive).drop("stem")
 
 
 PERIOD_ALREADY_EXTRACTED_SQL = """

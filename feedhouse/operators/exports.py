@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.csvtext import csv_line, header_line
 from feedhouse.operators.reports import trailer_text
+from feedhouse.sources.single_files import write_files
 
 CRLF = "\r\n"
 LF = "\n"
@@ -65,18 +66,19 @@ def header_trailer_document(df: DataFrame, detail_col: str, amount_col: str, run
     return _stack([head, body, trail])
 
 
-def write_document(doc: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the document as text in partition order; line ends are part of each record.
+def _with_return(doc: DataFrame) -> Column:
+    return F.concat(F.col("line"), F.when(F.col("line_end") == CRLF, F.lit("\r")).otherwise(F.lit("")))
 
-    The part files, in name order, form the file.  ``single_file`` gathers a
-    document of bounded size (such as one period's report) into one part,
-    ordered by section within it; what a stopped attempt left unfinished does
-    not stop it.
-    """
-    if single_file:
-        doc = doc.repartition(1).sortWithinPartitions("section")
-    text = F.concat(F.col("line"), F.when(F.col("line_end") == CRLF, F.lit("\r")).otherwise(F.lit("")))
-    doc.select(text.alias("value")).write.mode("append" if single_file else "errorifexists").option("lineSep", "\n").text(path)
+
+def write_document(doc: DataFrame, path: str) -> None:
+    """Write a document of any size as text in partition order; its part files, in name order, form the file."""
+    doc.select(_with_return(doc).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
+def write_documents(docs: DataFrame, root: str) -> list[str]:
+    """Write many documents, each as one finished file named by ``file_name``; return the names."""
+    return write_files(docs.select("file_name", "section", _with_return(docs).alias("value")), "file_name", root, "section",
+                       kind="text", lineSep="\n")
 
 
 def lines_of(doc: DataFrame) -> DataFrame:

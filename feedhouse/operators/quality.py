@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.text import (blank_to_null, compact_timestamp, fold_null_tokens,
-                                      integer_value, numeric_value)
+                                      integer_value, numeric_decimal, numeric_value)
 
 RULE_KINDS = ("not_null", "is_numeric", "value_between", "greater_than", "less_than", "match_regex")
 
@@ -160,6 +160,12 @@ def apply_hooks(df: DataFrame, dataset: Column, hooks: dict[str, Callable[[], di
     return df.withColumns(out) if out else df
 
 
+def declared_values(events: DataFrame) -> DataFrame:
+    """Event fields in their declared types; text that does not fit its type becomes null."""
+    return events.withColumns({"example_id": integer_value("example_id"), "amount": numeric_decimal("amount", 18, 2),
+                               "event_time": compact_timestamp("event_time")})
+
+
 def cast_fields(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast raw text to declared types and list the columns whose text failed.
 

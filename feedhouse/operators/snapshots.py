@@ -36,6 +36,17 @@ def latest_per_record(rows: DataFrame, key: str = "report_record_id", order: str
     return rows.groupBy(key).agg(latest.alias("_r")).select("_r.*")
 
 
+def latest_extraction(snapshots: DataFrame) -> DataFrame:
+    """Each period's latest extraction run: ``report_run_id`` beside the period.
+
+    A correction repeats the record id of a row that was there before, so only
+    the first row of each record tells which run extracted it.
+    """
+    period = ["report_start_date", "report_end_date"]
+    first = snapshots.groupBy(*period, "report_record_id").agg(F.min(F.struct("inserted_on", "report_run_id")).alias("_run"))
+    return first.groupBy(*period).agg(F.max("_run").alias("_run")).select(*period, "_run.report_run_id")
+
+
 def current_max_id(snapshots: DataFrame, key: str = "report_record_id") -> int:
     """The table's largest record id (0 when empty): a single aggregated value."""
     return int(snapshots.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])

@@ -20,7 +20,6 @@ from feedhouse.operators import corrections as corr
 from feedhouse.operators import exports
 from feedhouse.plans.reporting import LOGGED_ONCE, ReportSpec
 from feedhouse.plans.store import AppendTable, VersionedTable
-from feedhouse.sources import fs
 
 CORRECTIONS_SUFFIX = "_CORRECTIONS"
 
@@ -81,7 +80,7 @@ def export(spark: SparkSession, approvals: VersionedTable, corrections: DataFram
            archive_root: str | None, spec: ReportSpec, clock: datetime) -> DataFrame:
     """One new file version per approved, uncompleted request; log it and complete it.
 
-    A retry after a stop keeps the files already archived and logs each once.
+    A retry after a stop writes the same files again and logs each once.
     Returns ``(report_run_id, file_name, line)`` in file order.
     """
     current = approvals.read()
@@ -93,12 +92,7 @@ def export(spark: SparkSession, approvals: VersionedTable, corrections: DataFram
     doc = exports.keyed_csv_documents(req.select("report_run_id", "file_name"), rows,
                                       ["report_run_id", "file_name"], list(spec.columns)).persist()
     if archive_root is not None:
-        text = F.concat(F.col("line"), F.when(F.col("line_end") == exports.CRLF, F.lit("\r")).otherwise(F.lit("")))
-        folder, new = spec.archive_folder(archive_root), doc
-        if fs.exists(spark, f"{folder}/_SUCCESS"):
-            new = doc.join(spark.read.text(folder).select(F.col("file_name").cast("string")).distinct(), "file_name", "left_anti")
-        (new.orderBy("file_name", "section", "line").select("file_name", text.alias("value"))
-         .write.mode("append").partitionBy("file_name").option("lineSep", "\n").text(folder))
+        exports.write_documents(doc, spec.archive_folder(archive_root))
     t = F.lit(clock).cast("timestamp_ntz")
     if log is not None:
         log.append_missing(req.select(
@@ -120,7 +114,8 @@ def export_contact_list(persons: DataFrame, path: str | None, history: AppendTab
     named = persons.select(*[F.col(c).alias(c.lower()) for c in persons.columns])
     doc = exports.csv_document(named)
     if path is not None:
-        exports.write_document(doc, path)
+        folder, name = path.rsplit("/", 1)
+        exports.write_documents(doc.withColumn("file_name", F.lit(name)), folder)
     if history is not None:
         history.append(contact_history_rows(named, list_name, clock))
     return exports.lines_of(doc)

@@ -152,12 +152,11 @@ def export_period(spark: SparkSession, snaps: DataFrame, log: AppendTable | None
     doc = exports.csv_document(rows, list(spec.columns))
     if archive_root is not None:
         # One period's report is bounded by its regions and categories: one file.
-        path = f"{spec.archive_folder(archive_root)}/{name}"
-        if not any(n.startswith("part-") for n in fs.list_names(spark, path)):
-            exports.write_document(doc, path, single_file=True)
+        folder = spec.archive_folder(archive_root)
+        if not fs.exists(spark, f"{folder}/{name}"):
+            exports.write_documents(doc.withColumn("file_name", F.lit(name)), folder)
     if log is not None:
-        run = rows.agg(F.max_by("report_run_id", "inserted_on").alias("report_run_id"))
-        log.append_missing(run.select(
+        log.append_missing(snapshots.latest_extraction(stored_period_rows(snaps, start, end)).select(
             F.lit(spec.database).alias("report_database"), F.lit(spec.recipient).alias("report_schema"),
             F.lit(spec.table).alias("report_table"), "report_run_id",
             F.lit(name).alias("exported_file_name"), F.lit(clock).cast("timestamp_ntz").alias("exported_date"),

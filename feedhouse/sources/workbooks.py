@@ -13,6 +13,12 @@ import zipfile
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedhouse.sources.landing import write_bytes
+
 MAX_SHEET_ROWS = 1_048_576
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -161,3 +167,27 @@ def read_workbooks(spark, paths, columns: list[str], skip: int = 1):
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     schema = "workbook string, " + ", ".join(f"{c} string" for c in columns)
     return files.mapInPandas(_sheet_reader(columns, skip), schema)
+
+
+def write_workbooks(rows: DataFrame, columns: list[str], order: str, folder: str, most_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
+    """Write one workbook per value of ``workbook`` (a name without ending), each with a header and one sheet.
+
+    What does not fit into a sheet continues in further workbooks, whose names
+    end in ``_2``, ``_3`` and so on.  Returns stem, workbook (the file's name),
+    rows, bytes and path of each; its rows are computed once.
+    """
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        stem, part = pdf["workbook"].iloc[0], int(pdf["_part"].iloc[0])
+        body = pdf.sort_values("_place")[columns]
+        cells = [[None if pd.isna(v) else float(v) if hasattr(v, "as_tuple") else v for v in r] for r in body.itertuples(index=False)]
+        name = f"{stem}_{part}.xlsx" if part > 1 else f"{stem}.xlsx"
+        data = workbook_bytes([("sheet1", [columns, *cells])])
+        write_bytes(f"{folder}/{name}", data)
+        return pd.DataFrame({"stem": [stem], "workbook": [name], "rows": [len(body)], "bytes": [len(data)], "path": [f"{folder}/{name}"]})
+
+    place = F.row_number().over(Window.partitionBy("workbook").orderBy(order))
+    parts = (rows.select("workbook", *columns, place.alias("_place"))
+             .withColumn("_part", F.ceil(F.col("_place") / most_rows)))
+    books = parts.groupBy("workbook", "_part").applyInPandas(write, "stem string, workbook string, rows long, bytes long, path string").persist()
+    books.count()
+    return books

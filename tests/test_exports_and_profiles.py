@@ -8,9 +8,10 @@ from feedhouse.catalog import read_table
 from feedhouse.jobs import quality, snapshots as snapshot_jobs
 from feedhouse.operators import snapshots
 from feedhouse.plans import reporting
+from feedhouse.plans.destinations import export_destinations
 from feedhouse.plans.store import AppendTable
 from feedhouse.sources import delimited
-from feedhouse.sources.workbooks import read_workbooks
+from feedhouse.sources.workbooks import read_workbooks, write_workbooks
 
 
 def test_period_export_writes_file_and_log(spark, data_dir, tmp_path):
@@ -36,7 +37,43 @@ def test_period_export_writes_file_and_log(spark, data_dir, tmp_path):
     assert got == want
     logged = log.read().where(F.col("exported_file_name") == name).collect()
     assert len(logged) == 1 and logged[0].exported_date == clock
-    assert logged[0].report_run_id == latest.agg(F.max_by("report_run_id", "inserted_on")).first()[0]
+    extracted = {}
+    for r in sorted(snapshots.period_rows(snaps, p.report_start_date, p.report_end_date).collect(), key=lambda r: r.inserted_on):
+        extracted.setdefault(r.report_record_id, r)
+    assert logged[0].report_run_id == max(extracted.values(), key=lambda r: r.inserted_on).report_run_id
+
+
+def test_a_later_correction_is_no_extraction(spark):
+    day = datetime(2024, 3, 1)
+    rows = [("run-1", 1, 1), ("run-2", 2, 2), ("run-2", 3, 3), ("req-1", 1, 9), ("req-2", 3, 8)]
+    stored = spark.createDataFrame([(day, day, run, record, day.replace(hour=hour)) for run, record, hour in rows],
+                                   "report_start_date timestamp_ntz, report_end_date timestamp_ntz, report_run_id string, "
+                                   "report_record_id long, inserted_on timestamp_ntz")
+    assert [r.report_run_id for r in snapshots.latest_extraction(stored).collect()] == ["run-2"]
+
+
+def test_large_tables_continue_in_further_workbooks(spark, tmp_path):
+    rows = spark.range(25).select(F.lit("book").alias("workbook"), F.col("id").alias("n"), (F.col("id") * 2).alias("double"))
+    books = sorted(write_workbooks(rows, ["n", "double"], "n", f"file://{tmp_path}", most_rows=10).collect(), key=lambda r: r.workbook)
+    assert [(r.workbook, r.rows) for r in books] == [("book.xlsx", 10), ("book_2.xlsx", 10), ("book_3.xlsx", 5)]
+    back = read_workbooks(spark, [r.path for r in books], ["n", "double"], skip=1)
+    assert sorted(int(r.n) for r in back.collect()) == list(range(25))
+
+
+def test_every_destination_gets_whole_files(spark, data_dir, tmp_path):
+    snaps = read_table(spark, f"{data_dir}/sf0.01", "report_snapshots")
+    log = AppendTable(spark, f"file://{tmp_path}/log", None, reporting.EXPORT_LOG_SCHEMA)
+    spec, clock = reporting.ReportSpec(), datetime(2024, 12, 31, 12)
+    for _ in (1, 2):
+        lines = export_destinations(snaps, log, f"file://{tmp_path}/archive", spec, clock).collect()
+    periods = snaps.select("report_start_date", "report_end_date").distinct().count()
+    folder = tmp_path / "archive/rcp_alder/top_regions_hourly"
+    files = {f.name for f in folder.iterdir() if f.is_file() and not f.name.startswith(".")}
+    assert len(files) == 4 * periods == log.read().count() and files == {r.exported_file_name for r in log.read().collect()}
+    for ending, destination, first, end in (("csv", "CSV", "region,", "\r\n"), ("txt", "COUNTED", "Records|", "\n"), ("dat", "TRAILER", "H2024123122", "\n")):
+        texts = [f.read_bytes().decode() for f in folder.glob(f"*.{ending}")]
+        assert all(t.startswith(first) and t.endswith(end) for t in texts)
+        assert sorted(line for t in texts for line in t.split(end)[:-1]) == sorted(r.line for r in lines if r.destination == destination)
 
 
 def test_workbook_export_round_trip(spark, data_dir):

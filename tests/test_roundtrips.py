@@ -17,6 +17,7 @@ from feedhouse.plans import ingest as plan
 from feedhouse.plans import reporting
 from feedhouse.plans.store import AppendTable, VersionedTable
 from feedhouse.sources import delimited
+from feedhouse.sources.staged import read_staged
 from feedhouse.sources.workbooks import first_sheet_rows, workbook_bytes
 
 
@@ -122,11 +123,11 @@ def test_stage_restart_and_load_retry(spark, data_dir, tmp_path):
     first = plan.stage(spark, ledger, lines, f"file://{tmp_path}/stage", f"file://{tmp_path}/q", ingest_jobs.CLOCK)
     n_lines = first.count()
     passed = first.where("passed").count()
-    staged = spark.read.parquet(f"file://{tmp_path}/stage").count()
+    staged = read_staged(spark, f"file://{tmp_path}/stage").count()
     assert staged == passed
     again = plan.stage(spark, ledger, lines, f"file://{tmp_path}/stage", f"file://{tmp_path}/q", ingest_jobs.CLOCK)
     assert again.count() == 0
-    assert spark.read.parquet(f"file://{tmp_path}/stage").count() == staged
+    assert read_staged(spark, f"file://{tmp_path}/stage").count() == staged
     assert n_lines >= passed
     rows_of = ingest_jobs.rows_from_lines(lines)
     once = plan.load_in_sequence(spark, ledger, target, rows_of, ingest_jobs.CLOCK, f"file://{tmp_path}/w1")

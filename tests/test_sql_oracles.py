@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedhouse.jobs import corrections, ingest, ledger, periods, quality, report_runs, reporting, snapshots
+from feedhouse.jobs import corrections, ingest, ledger, periods, quality, reconciliation, report_runs, reporting, snapshots
 from tests.oracle import assert_same
 
 CASES = {
@@ -89,6 +89,9 @@ CASES = {
     "restatement_export": (report_runs.restatement_export, report_runs.RESTATEMENT_EXPORT_SQL),
     "report_file_names": (periods.report_file_names, periods.REPORT_FILE_NAMES_SQL),
     "snapshot_record_versions": (snapshots.snapshot_record_versions, snapshots.SNAPSHOT_RECORD_VERSIONS_SQL),
+    "export_destinations": (report_runs.export_destinations, report_runs.EXPORT_DESTINATIONS_SQL),
+    "stale_report_periods": (reconciliation.stale_report_periods, reconciliation.STALE_REPORT_PERIODS_SQL),
+    "reconcile_target": (reconciliation.reconcile_target, reconciliation.RECONCILE_TARGET_SQL),
     "export_delivery_lag": (snapshots.export_delivery_lag, snapshots.EXPORT_DELIVERY_LAG_SQL),
 }
 
