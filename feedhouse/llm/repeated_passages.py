@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,33 +17,57 @@ from feedhouse.llm.steps import stored
 GRAM = 16
 #: Windows in one cut, at most; bounds the text that is sorted.
 CUT_WINDOWS = 35
-#: Cuts that are sorted together; a gram's cuts always are.
+#: Cuts that are sorted together.
 BLOCK_ROWS = 10_000
-#: A gram that more texts than this share is not sorted; its strings are dealt one by one.
-MOST_TEXTS = 10_000
+#: Around a gram that more texts than this share, cuts have only ``FINE_WINDOWS`` windows and are dealt by
+#: all bytes that these have in common.  What differs about equal passages then hardly shows in the cuts.
+MOST_TEXTS, FINE_WINDOWS = 10_000, 4
 
 _U = np.uint64
 
 
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of each gram of a text."""
+    h, size, power = text.astype(np.uint64) + _U(1), 1, 0x9E3779B97F4A7C15
+    while size < GRAM:
+        h = h[:-size] * _U(power) + h[size:]
+        size, power = 2 * size, power * power % 2**64
+    h = (h ^ (h >> _U(31))) * _U(0xBF58476D1CE4E5B9)
+    return h ^ (h >> _U(29))
+
+
 def window_grams(text: np.ndarray, length: int) -> np.ndarray:
     """For every window of ``length`` bytes, the smallest hash of a gram within it.
 
     Equal windows have equal values, wherever they stand, and neighbouring
     windows mostly share theirs.
     """
-    h, size, power = text.astype(np.uint64) + _U(1), 1, 0x9E3779B97F4A7C15
-    while size < GRAM:
-        h = h[:-size] * _U(power) + h[size:]
-        size, power = 2 * size, power * power % 2**64
-    h = (h ^ (h >> _U(31))) * _U(0xBF58476D1CE4E5B9)
-    h ^= h >> _U(29)
-    width, size = length - GRAM + 1, 1
+    h, width, size = gram_hashes(text), length - GRAM + 1, 1
     while 2 * size <= width:
         h = np.minimum(h[:-size], h[size:])
         size *= 2
     return np.minimum(h[:len(h) - (width - size)], h[width - size:]) if size < width else h
 
 
+def fine_cuts(text: bytes, gram: int, length: int) -> Iterator[tuple[int, int, bytes]]:
+    """Short cuts of a stretch whose windows all have one smallest gram: key, start and bytes.
+
+    Windows are grouped by how far in they have the gram, so equal windows are
+    in groups of one kind.  All windows of a group share ``length`` less three
+    bytes, which make the key.
+    """
+    places = np.flatnonzero(gram_hashes(np.frombuffer(text, np.uint8)).view(np.int64) == gram)
+    windows = np.arange(len(text) - length + 1)
+    place = places[np.searchsorted(places, windows)]
+    group = (place - windows) // FINE_WINDOWS
+    begins = _runs(place * length + group)
+    for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(windows)]):
+        last = int(place[begin] - group[begin] * FINE_WINDOWS)
+        shared = text[last:last + length - FINE_WINDOWS + 1]
+        key = blake2b(shared, digest_size=8, salt=int(group[begin]).to_bytes(2, "little")).digest()
+        yield int.from_bytes(key, "little", signed=True), begin, text[begin:end - 1 + length]
+
+
 def _runs(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
@@ -67,20 +92,24 @@ def _cuts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[], [], [], [], []]
-            for doc, version, text, shared in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(),
-                                                  batch["bytes"], batch["grams"]):
+            for doc, version, text, shared, common in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(),
+                                                          batch["bytes"], batch["grams"], batch["common"].to_pylist()):
                 if len(raw := text.as_buffer()) < length:
                     continue
                 grams = window_grams(np.frombuffer(raw, np.uint8), length).view(np.int64)
                 begins = _runs(grams)
                 ends = np.r_[begins[1:], len(grams)]
                 known = np.isin(grams[begins], shared.values.to_numpy())
-                whole = memoryview(raw)
+                whole, common = memoryview(raw), set(common)
                 for begin, end in zip(begins[known].tolist(), ends[known].tolist()):
                     gram = int(grams[begin])
-                    for at in range(begin, end, CUT_WINDOWS):
-                        stop = min(at + CUT_WINDOWS, end)
-                        for column, value in zip(columns, (gram, doc, version, at, bytes(whole[at:stop + length - 1]))):
+                    if gram in common:
+                        found = fine_cuts(bytes(whole[begin:end + length - 1]), gram, length)
+                        pieces = [(key, begin + at, cut) for key, at, cut in found]
+                    else:
+                        pieces = [(gram, at, bytes(whole[at:min(at + CUT_WINDOWS, end) + length - 1])) for at in range(begin, end, CUT_WINDOWS)]
+                    for key, at, cut in pieces:
+                        for column, value in zip(columns, (key, doc, version, at, cut)):
                             column.append(value)
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
                                              names=["gram", "doc_id", "version", "start", "cut"])
@@ -186,51 +215,42 @@ def repeated_parts(cuts: pa.BinaryArray, docs: np.ndarray, shortest: int) -> tup
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join sorted batches into blocks that never part the rows of one gram."""
+    """Join batches into blocks of about ``BLOCK_ROWS`` rows."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        if not len(batch):
-            continue
         held.append(batch)
         if sum(map(len, held)) >= BLOCK_ROWS:
-            grams = batch["gram"].to_numpy()
-            start = int(np.searchsorted(grams, grams[-1]))
-            if start or (len(held) > 1 and held[-2]["gram"][-1].as_py() != grams[0]):
-                yield pa.Table.from_batches([*held[:-1], batch.slice(0, start)])
-                held = [batch.slice(start)]
-    if held:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(map(len, held)):
         yield pa.Table.from_batches(held)
 
 
 def _spans(length: int):
+    """Find repeated parts of cuts that are sorted by gram and document.
+
+    If a block ends within a gram, the different cuts that the gram has had so
+    far go on to the next block, each from its first document.  So a task holds
+    no more than these and one block, however many texts share the gram.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: pa.Table | None = None
         for block in _blocks(batches):
-            block = block.combine_chunks()
-            doc, version, start = (block[c].to_numpy() for c in ("doc_id", "version", "start"))
-            cut, begin, end = repeated_parts(block["cut"].chunk(0), doc, length)
+            before = len(seen) if seen is not None and seen["gram"][0] == block["gram"][0] else 0
+            block = (pa.concat_tables([seen, block]) if before else block).combine_chunks()
+            gram, doc, version, start = (block[c].to_numpy() for c in ("gram", "doc_id", "version", "start"))
+            cuts = block["cut"].chunk(0)
+            cut, begin, end = repeated_parts(cuts, doc, length)
+            new = cut >= before
+            cut, begin, end = cut[new], begin[new], end[new]
             yield pa.RecordBatch.from_arrays([*map(pa.array, (doc[cut], version[cut], start[cut] + begin, start[cut] + end))],
                                              names=["doc_id", "version", "begin", "end"])
+            last = int(np.searchsorted(gram, gram[-1]))
+            _, firsts = np.unique(cuts[last:].dictionary_encode().indices.to_numpy(), return_index=True)
+            seen = block.take(pa.array(last + firsts))
     return run
 
 
-def _common_spans(cuts: DataFrame, length: int) -> DataFrame:
-    """Repeated parts of cuts whose grams too many texts share to be sorted in one task.
-
-    Equal cuts are merged first: all but those of the smallest document have
-    occurred before.  The strings of the others then meet by a digest of the
-    whole string, so a gram is spread over as many tasks as it has strings.
-    """
-    span = lambda rows, size: rows.filter("doc_id > first").select(
-        "doc_id", "version", F.col("start").alias("begin"), (F.col("start") + size).alias("end"))
-    merged = stored(cuts.join(cuts.groupBy("cut").agg(F.min("doc_id").alias("first")), "cut"), "common-cuts")
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("cut") - length))
-    strings = stored(merged.filter("doc_id = first").withColumn("at", at).select(
-        "doc_id", "version", (F.col("start") + F.col("at")).alias("start"),
-        F.unhex(F.md5(F.substring("cut", F.col("at") + 1, F.lit(length)))).alias("string")), "common-strings")
-    firsts = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    return span(merged, F.octet_length("cut")).union(span(strings.join(firsts, "string"), F.lit(length)))
-
-
 def repeated_spans(documents: DataFrame, length: int = 50, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Byte ranges covered by a string of ``length`` bytes that a document with a smaller id has too.
 
@@ -240,7 +260,7 @@ def repeated_spans(documents: DataFrame, length: int = 50, most_texts: int = MOS
     smallest gram within it, so equal strings meet in one place.  Grams of a
     single text are dropped; around the others, short cuts of the text are
     dealt by gram, and their suffixes are sorted block by block.  Grams of more
-    than ``most_texts`` texts would fill a task; their strings are dealt singly.
+    than ``most_texts`` texts are split further, by the bytes around them.
     """
     texts = _texts(documents)
     known = stored(texts.select("doc_id", "version", F.octet_length("bytes").cast("long").alias("size"),
@@ -254,20 +274,13 @@ def repeated_spans(documents: DataFrame, length: int = 50, most_texts: int = MOS
     shared = stored(grams.withColumns({"least": F.min("version").over(same), "most": F.max("version").over(same),
                                        "common": F.count("*").over(same) > most_texts})
                     .filter("least < most").select("version", "gram", "common"), "grams")
-
-    def cuts(grams: DataFrame) -> DataFrame:
-        wanted = (grams.groupBy("version").agg(F.collect_set("gram").alias("grams"))
-                  .join(firsts.select("version", F.col("first").alias("doc_id")), "version"))
-        return texts.join(wanted, ["doc_id", "version"]).mapInArrow(
-            _cuts(length), "gram long, doc_id long, version long, start long, cut binary")
-
-    spans = cuts(shared.filter("not common")).repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _spans(length), "doc_id long, version long, begin long, end long").unionByName(copies)
-    common = shared.filter("common")
-    if not common.isEmpty():
-        found = stored(cuts(common).select("doc_id", "version", "start", "cut"), "common")
-        spans = spans.unionByName(_common_spans(found, length))
-    return stored(spans, "spans")
+    wanted = (shared.groupBy("version").agg(F.collect_set("gram").alias("grams"), F.collect_set(F.when(F.col("common"), F.col("gram"))).alias("common"))
+              .join(firsts.select("version", F.col("first").alias("doc_id")), "version"))
+    cuts = texts.join(wanted, ["doc_id", "version"]).mapInArrow(
+        _cuts(length), "gram long, doc_id long, version long, start long, cut binary")
+    spans = cuts.repartition("gram").sortWithinPartitions("gram", "doc_id").mapInArrow(
+        _spans(length), "doc_id long, version long, begin long, end long")
+    return stored(spans.unionByName(copies), "spans")
 
 
 def _texts(documents: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages
+from feedhouse.llm import repeated_passages
 from feedhouse.llm.line_quality import clean_lines
 from feedhouse.llm.linking import linked_groups
 from feedhouse.llm.near_duplicates import near_duplicates
@@ -137,6 +139,24 @@ def test_repeats_are_removed(documents, empty, texts):
     assert remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_found_across_blocks(monkeypatch):
+    rng = random.Random(6)
+    phrases = {gram: bytes(rng.choices(letters, k=40)) for gram, letters in enumerate((b"abcdefgh", b"ijklmnop", b"qrstuvwx"))}
+    rows = sorted((gram, doc, doc, 0, rng.randbytes(2) + phrase[rng.randrange(20):] + rng.choice([b"", b"x", b"yz"]))
+                  for gram, phrase in phrases.items() for doc in rng.sample(range(99), k=40))
+    names = ["gram", "doc_id", "version", "start", "cut"]
+    batch = pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in list(zip(*rows))[:4]), pa.array([r[4] for r in rows], pa.binary())], names)
+    covered = []
+    for block in (10_000, 7):
+        monkeypatch.setattr(repeated_passages, "BLOCK_ROWS", block)
+        found = set()
+        for part in repeated_passages._spans(12)(batch.slice(i, 5) for i in range(0, len(batch), 5)):
+            for doc, _, begin, end in zip(*(c.to_pylist() for c in part.columns)):
+                found.update((doc, at) for at in range(begin, end))
+        covered.append(found)
+    assert covered[0] == covered[1] and covered[0]
+
+
 def test_pipeline_cuts_passages_of_short_words(spark):
     passage = " ".join(random.Random(4).choices("abcdefgh", k=51))
     rows = [(i, f"{i}{passage}{i}", "en", "a", None, "x") for i in range(2)]
