@@ -147,8 +147,9 @@ def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str
 
     A neighbour that shares over half of the text in question is a copy of the
     page, such as its print version, and says nothing about furniture.  Of the
-    others, half must have a line for it to go; within a marked article, more
-    than half of at least ``LEAST_IN_ARTICLE``.
+    others, half must have a line for it to go.  Articles may quote the same
+    paragraph, so within a marked article a line goes only if all of at least
+    ``LEAST_IN_ARTICLE`` neighbours have it.
     """
     wanted = "content" if any(kind == "content" for _, kind in lines) else "other"
     own = [text for text, kind in lines if kind == wanted]
@@ -159,7 +160,7 @@ def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str
     if wanted == "other":
         least = max(1, (len(telling) + 1) // 2)
     else:
-        least = len(telling) // 2 + 1 if len(telling) >= LEAST_IN_ARTICLE else len(telling) + 1
+        least = max(len(telling), LEAST_IN_ARTICLE)
     return "\n".join(text for i, text in enumerate(own) if times[i] < least)
 
 
