@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.line_quality import clean_lines
@@ -25,30 +25,40 @@ SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = (3, 1, 2), 1.5, 2.0
 SEQUENCE_TOKENS, END_ID = 2048, 1
 
 
-def _with_text(documents: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    return documents.withColumn("text", F.col(text)).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+def _held(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a step needs, and all but the text once more in ``document``, where no name can clash."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _with_text(documents: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents as they came, with another text."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return documents.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop failing lines, and documents that fail the quality rules or lose too much."""
-    return _with_text(clean_lines(docs).filter("kept"), "clean_text", docs.columns)
+    # A filter is not moved below a numbered projection, so the rules are applied once and not again for the filter.
+    judged = clean_lines(_held(docs, "text")).withColumn("number", F.monotonically_increasing_id())
+    return _with_text(judged.filter("kept and number >= 0"), F.col("clean_text"), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    copies = near_duplicates(docs, SHINGLE_WORDS, SIMILAR_PERCENT).filter("not kept").select("doc_id")
+    copies = near_duplicates(docs.select("doc_id", "text"), SHINGLE_WORDS, SIMILAR_PERCENT).filter("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long passages that an earlier document has too."""
-    cleaned = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True)
-    return _with_text(cleaned.withColumn("kept_text", F.col("kept_bytes").cast("string")), "kept_text", docs.columns)
+    cleaned = remove_repeats(_held(docs, "doc_id", "text"), PASSAGE_BYTES, whole_characters=True)
+    return _with_text(cleaned, F.col("kept_bytes").cast("string"), docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take from each source what its weight asks for, evenly interleaved."""
-    return mixed_documents(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    mixed = mixed_documents(_held(docs, "doc_id", "source", "text"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    return _with_text(mixed, F.col("text"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
