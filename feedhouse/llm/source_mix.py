@@ -166,6 +166,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (1,), sha
     """
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "mixed")
     _, pieces = mix_sources(rows, weights, share, most, block_words, seed, F.col("_row"))
+    pieces = stored(pieces, "pieces")
     cut = pieces.select("slot", F.col("row").alias("_row"), F.col("start").cast("int").alias("_start"),
                         (F.col("start") + F.col("length")).cast("int").alias("_end"))
     begin, end = _word_end(F.col("text"), F.col("_start")), _word_end(F.col("text"), F.col("_end"))
@@ -174,4 +175,8 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (1,), sha
              .withColumn("text", F.substr("text", F.col("_from") + 1, F.col("_to") - F.col("_from"))))
     if "n_chars" in documents.columns:
         taken = taken.withColumn("n_chars", F.length("text").cast(dict(documents.dtypes)["n_chars"]))
-    return taken.repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").select(*documents.columns)
+    # Slots are numbered without gaps, so parts of equal size need no sample of the rows, for which all texts would be cut twice.
+    slots = pieces.agg(F.coalesce(F.max("slot"), F.lit(0)) + 1).first()[0]
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.floor(F.col("_slot") * parts / slots).cast("int")
+    return taken.repartitionById(parts, part).sortWithinPartitions("_slot", "_row").select(*documents.columns)

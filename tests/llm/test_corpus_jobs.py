@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, keep_good_documents, keep_one_of_each, mix_by_weight
 from feedhouse.llm import repeated_passages
 from feedhouse.llm.line_quality import clean_lines
 from feedhouse.llm.linking import linked_groups
@@ -157,6 +157,25 @@ def test_repeats_are_found_across_blocks(monkeypatch):
     assert covered[0] == covered[1] and covered[0]
 
 
+CLASHING = ["kept", "removed", "_slot", "_row", "clean_text", "document", "number", "version", "n_words"]
+
+
+@pytest.mark.parametrize("stage", [keep_good_documents, keep_one_of_each, cut_repeated_passages, mix_by_weight])
+def test_stages_keep_columns_of_any_name(spark, documents, stage):
+    named = documents.withColumns({name: F.concat(F.lit(f"{name} of "), "doc_id") for name in CLASHING})
+    found = stage(spark, named, "")
+    rows = found.collect()
+    assert found.columns == named.columns and rows and all(r[name] == f"{name} of {r.doc_id}" for r in rows for name in CLASHING)
+    plain = [(r.doc_id, r.text) for r in stage(spark, documents, "").collect()]
+    assert sorted(plain, key=str) == sorted(((r.doc_id, r.text) for r in rows), key=str)
+    assert stage(spark, named.limit(0), "").count() == 0
+
+
+def test_pipeline_applies_line_rules_once(spark, documents):
+    plan = keep_good_documents(spark, documents, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cookie policy") == 1
+
+
 def test_pipeline_cuts_passages_of_short_words(spark):
     passage = " ".join(random.Random(4).choices("abcdefgh", k=51))
     rows = [(i, f"{i}{passage}{i}", "en", "a", None, "x") for i in range(2)]
