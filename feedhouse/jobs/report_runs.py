@@ -16,6 +16,8 @@ from feedhouse.jobs.snapshots import period_export_sql
 from feedhouse.operators import snapshots
 from feedhouse.plans import reporting as plan
 from feedhouse.plans.destinations import export_destinations as export_to_all
+from feedhouse.plans.due_reports import REPORT, VALUES, DueReport, leading_regions, totals_by
+from feedhouse.plans.due_reports import run_due_reports as run_all_due
 from feedhouse.plans.store import AppendTable
 from feedhouse.session import new_work_dir
 
@@ -25,6 +27,13 @@ RUN_ID = "run-0001"
 BACKFILL_FIRST = date(2024, 3, 1)
 BACKFILL_LAST = date(2024, 3, 7)
 SPEC = plan.ReportSpec()
+DUE_CLOCK = datetime(2024, 7, 1, 8, 15, 0)
+DUE_REPORTS = [
+    DueReport("RCP_ALDER", "TOP_REGIONS_HOURLY", "hour", leading_regions(5)),
+    DueReport("RCP_BIRCH", "ENROLL_WEEKLY", "week", totals_by("region"), ("region", "total_sales", "total_orders")),
+    DueReport("RCP_CEDAR", "COPAY_MONTHLY", "month", totals_by("product_category"), ("product_category", "total_sales", "total_orders")),
+    DueReport("RCP_DOGWOOD", "DISPENSE_QUARTERLY", "quarter", totals_by("region", "product_category")),
+]
 
 
 def _stores(spark, folder, label):
@@ -106,6 +115,14 @@ def export_destinations(spark: SparkSession, folder: str) -> DataFrame:
     return export_to_all(snaps.read(), log, f"{work}/archive", SPEC, EXPORT_CLOCK)
 
 
+def run_due_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the four reports due at 2024-07-01 08:15, stored, exported and logged in one run."""
+    work = new_work_dir(spark, "due-reports")
+    rows = run_all_due(spark, read_table(spark, folder, "order_facts"), AppendTable(spark, f"{work}/report_results"),
+                       AppendTable(spark, f"{work}/export_log", schema=plan.EXPORT_LOG_SCHEMA), f"{work}/archive", DUE_REPORTS, DUE_CLOCK, RUN_ID)
+    return rows.select(*REPORT, *VALUES)
+
+
 SQL_QUERY_SQL = """
   SELECT count(*) AS row_count, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales
   FROM order_facts WHERE region = 'Pell Coast'"""
@@ -153,3 +170,18 @@ EXPORT_DESTINATIONS_SQL = f"""
   UNION ALL SELECT 'TRAILER', s, e, 'H2024123122' FROM t
   UNION ALL SELECT 'TRAILER', s, e, 'F' || lpad(CAST(n AS VARCHAR), 9, '0') || CASE WHEN x < 0 THEN '-' ELSE '+' END
     || lpad(CAST(abs(CAST(x AS DECIMAL(38,2))) AS VARCHAR), 14, '0') FROM t"""
+
+RUN_DUE_REPORTS_SQL = """
+  WITH o AS (SELECT region, product_category, sales_amount, order_id, try_strptime(order_date, '%Y%m%d%H%M%S') AS ts FROM order_facts
+             WHERE regexp_full_match(order_date, '[0-9]{14}')),
+  p(report_schema, report_table, s, e, by_region, by_category) AS (VALUES
+    ('RCP_ALDER', 'TOP_REGIONS_HOURLY', TIMESTAMP '2024-06-30 19:00:00', TIMESTAMP '2024-07-01 06:59:59.999999', true, true),
+    ('RCP_BIRCH', 'ENROLL_WEEKLY', TIMESTAMP '2024-06-24', TIMESTAMP '2024-06-30 23:59:59.999999', true, false),
+    ('RCP_CEDAR', 'COPAY_MONTHLY', TIMESTAMP '2024-06-01', TIMESTAMP '2024-06-30 23:59:59.999999', false, true),
+    ('RCP_DOGWOOD', 'DISPENSE_QUARTERLY', TIMESTAMP '2024-04-01', TIMESTAMP '2024-06-30 23:59:59.999999', true, true)),
+  t AS (SELECT report_schema, report_table, s AS report_start_date, e AS report_end_date, CASE WHEN by_region THEN region END AS region,
+          CASE WHEN by_category THEN product_category END AS product_category, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales,
+          count(order_id) AS total_orders
+        FROM p JOIN o ON ts BETWEEN s AND e GROUP BY ALL),
+  k AS (SELECT region, rank() OVER (ORDER BY sum(total_sales) DESC NULLS LAST) AS place FROM t WHERE report_schema = 'RCP_ALDER' GROUP BY region)
+  SELECT * FROM t WHERE report_schema <> 'RCP_ALDER' OR region IN (SELECT region FROM k WHERE place <= 5 AND region IS NOT NULL)"""

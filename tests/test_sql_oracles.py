@@ -90,6 +90,7 @@ CASES = {
     "report_file_names": (periods.report_file_names, periods.REPORT_FILE_NAMES_SQL),
     "snapshot_record_versions": (snapshots.snapshot_record_versions, snapshots.SNAPSHOT_RECORD_VERSIONS_SQL),
     "export_destinations": (report_runs.export_destinations, report_runs.EXPORT_DESTINATIONS_SQL),
+    "run_due_reports": (report_runs.run_due_reports, report_runs.RUN_DUE_REPORTS_SQL),
     "stale_report_periods": (reconciliation.stale_report_periods, reconciliation.STALE_REPORT_PERIODS_SQL),
     "reconcile_target": (reconciliation.reconcile_target, reconciliation.RECONCILE_TARGET_SQL),
     "export_delivery_lag": (snapshots.export_delivery_lag, snapshots.EXPORT_DELIVERY_LAG_SQL),
