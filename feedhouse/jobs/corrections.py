@@ -86,6 +86,13 @@ def export_corrections(spark: SparkSession, folder: str) -> DataFrame:
                        EXPORT_CLOCK)
 
 
+def correct_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every correction request in one run of the whole correction job."""
+    work, corrections, approvals, snaps, log = _correction_stores(spark, folder, "correct")
+    return flow.correct_reports(spark, read_table(spark, folder, "correction_edits"), read_table(spark, folder, "review_decisions"),
+                                corrections, approvals, snaps, log, f"{work}/archive", SPEC, EXPORT_CLOCK)
+
+
 def approval_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Live correction requests, newest first, with their state."""
     req = corr.distinct_requests(read_table(spark, folder, "approval_requests")).where(~F.col("deleted"))
@@ -223,3 +230,17 @@ APPLY_CORRECTIONS_SQL = f"""
          corr.request_id AS report_run_id, corr.report_record_id, corr.report_start_date, corr.report_end_date,
          req.approved_on AS inserted_on
   FROM corr JOIN req ON req.report_run_id = corr.request_id"""
+CORRECT_REPORTS_SQL = f"""
+  WITH r AS (SELECT DISTINCT ON (report_run_id) report_run_id, restatement_file, original_filename AS f,
+               CASE WHEN contains(original_filename, '.') THEN regexp_extract(original_filename, '^(.*)\\.[^.]*$', 1) ELSE original_filename END AS stem
+             FROM approval_requests),
+  d AS (SELECT *, approved_on IS NOT NULL AND NOT deleted AS ok FROM ({DECIDE_APPROVALS_SQL}) JOIN r USING (report_run_id)),
+  c AS (SELECT request_id AS report_run_id, count(*) AS n FROM ({SUBMIT_CORRECTIONS_SQL}) GROUP BY ALL)
+  SELECT report_run_id,
+    CASE WHEN deleted THEN 'REJECTED' WHEN completed_on IS NOT NULL OR (ok AND NOT restatement_file) THEN 'COMPLETED'
+         WHEN approved_on IS NOT NULL THEN 'APPROVED' ELSE 'WAITING' END AS state,
+    coalesce(n, 0) AS correction_rows,
+    CASE WHEN ok AND NOT restatement_file AND report_run_id NOT IN (SELECT report_run_id FROM report_snapshots) THEN coalesce(n, 0) ELSE 0 END AS appended_rows,
+    CASE WHEN ok AND completed_on IS NULL THEN CASE WHEN regexp_matches(stem, 'V[0-9]+$')
+      THEN regexp_extract(stem, '^(.*V)[0-9]+$', 1) || (CAST(regexp_extract(stem, 'V([0-9]+)$', 1) AS HUGEINT) + 1) ELSE stem || '_V1' END || f[len(stem) + 1:] END AS exported_file
+  FROM d LEFT JOIN c USING (report_run_id)"""

@@ -12,6 +12,7 @@ from feedhouse.jobs.report_runs import SPEC
 from feedhouse.operators import ledger as led
 from feedhouse.operators import quality, reconciliation
 from feedhouse.plans import ingest as plan
+from feedhouse.plans.corrections import CORRECTIONS_SUFFIX
 from feedhouse.plans.reporting import report_by_period
 
 
@@ -32,6 +33,39 @@ def reconcile_target(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.unapplied_keys(files, lines, read_table(spark, folder, "event_store"), "example_id", EVENT_FIELDS)
 
 
+def unsent_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored report rows whose latest version is in no file that reached the recipient."""
+    of_report = (F.upper("report_schema") == SPEC.recipient) & F.upper("report_table").isin(SPEC.table, SPEC.table + CORRECTIONS_SUFFIX)
+    delivered = read_table(spark, folder, "export_log").where(F.col("submitted_date").isNotNull() & of_report)
+    return reconciliation.unsent_rows(read_table(spark, folder, "report_snapshots"), delivered, CORRECTIONS_SUFFIX)
+
+
+def extract_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of time that no loaded extract of a dataset covers, with the files that wait to fill them."""
+    files = read_table(spark, folder, "file_ledger").withColumn("target_table", F.upper("target_table"))
+    return reconciliation.uncovered_spans(files, ["provider", "target_table"])
+
+
+UNSENT_REPORT_ROWS_SQL = """
+  WITH d AS (SELECT DISTINCT upper(report_table) AS t, report_run_id, exported_date FROM export_log
+             WHERE submitted_date IS NOT NULL AND upper(report_schema) = 'RCP_ALDER'
+               AND upper(report_table) IN ('TOP_REGIONS_HOURLY', 'TOP_REGIONS_HOURLY_CORRECTIONS')),
+  f AS (SELECT r.report_start_date, r.report_end_date, d.exported_date FROM d JOIN report_snapshots r USING (report_run_id) WHERE t = 'TOP_REGIONS_HOURLY'),
+  s AS (SELECT r.*, EXISTS (SELECT 1 FROM d WHERE t <> 'TOP_REGIONS_HOURLY' AND d.report_run_id = r.report_run_id AND r.inserted_on <= d.exported_date)
+          OR EXISTS (SELECT 1 FROM f WHERE f.report_start_date = r.report_start_date AND f.report_end_date = r.report_end_date
+                     AND r.inserted_on <= f.exported_date) AS sent FROM report_snapshots r),
+  n AS (SELECT *, bool_or(sent) OVER (PARTITION BY report_start_date, report_end_date, report_record_id) AS sent_before,
+          row_number() OVER (PARTITION BY report_start_date, report_end_date, report_record_id ORDER BY inserted_on DESC, report_run_id DESC) AS place FROM s)
+  SELECT report_start_date, report_end_date, report_record_id, report_run_id, inserted_on, total_sales, sent_before FROM n WHERE place = 1 AND NOT sent"""
+EXTRACT_GAPS_SQL = """
+  WITH s AS (SELECT provider, upper(target_table) AS target_table, extract_begin AS b, extract_end AS e, coalesce(loaded, false) AS l, data_file
+             FROM file_ledger WHERE extract_end > extract_begin),
+  ends AS (SELECT DISTINCT provider, target_table, e FROM s x WHERE l AND NOT EXISTS (
+             SELECT 1 FROM s y WHERE y.l AND y.provider = x.provider AND y.target_table = x.target_table AND y.b <= x.e AND y.e > x.e)),
+  g AS (SELECT provider, target_table, ends.e AS gap_start, min(b) AS gap_end FROM ends JOIN s USING (provider, target_table)
+        WHERE l AND b > ends.e GROUP BY ALL)
+  SELECT *, (SELECT count(DISTINCT data_file) FROM s WHERE NOT l AND s.provider = g.provider AND s.target_table = g.target_table
+             AND b < gap_end AND e > gap_start) AS waiting_files FROM g"""
 STALE_REPORT_PERIODS_SQL = """
   WITH p AS (SELECT DISTINCT report_start_date AS s, report_end_date AS e FROM report_snapshots),
   o AS (SELECT *, try_strptime(order_date, '%Y%m%d%H%M%S') AS ts FROM order_facts WHERE regexp_full_match(order_date, '[0-9]{14}')),

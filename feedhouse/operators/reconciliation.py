@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = ["report_start_date", "report_end_date"]
@@ -52,3 +52,47 @@ def unapplied_keys(files: DataFrame, lines: DataFrame, target: DataFrame, key: s
     counts = in_file.drop("_values").join(judged, key).groupBy(*file).agg(
         F.count("*").alias("keys"), F.count_if(~F.col("_there")).alias("missing_keys"), F.count_if(outdated).alias("outdated_keys"))
     return files.join(counts, file, "left").fillna(0, ["keys", "missing_keys", "outdated_keys"])
+
+
+def unsent_rows(stored: DataFrame, delivered: DataFrame, corrections_suffix: str) -> DataFrame:
+    """The latest row of each report record that no delivered file holds.
+
+    ``delivered`` has the log rows of the report's delivered files.  A file of
+    corrections holds the rows of its own run, any other file whole periods, and
+    none holds rows that came after its export.  So the last export of a run and
+    the last one of a period tell for each row whether it was sent.
+    """
+    corrects = F.upper("report_table").endswith(corrections_suffix)
+    runs = delivered.groupBy("report_run_id").agg(F.max(F.when(corrects, F.col("exported_date"))).alias("_run_sent"),
+                                                  F.max(F.when(~corrects, F.col("exported_date"))).alias("_whole_sent"))
+    rows = stored.join(runs, "report_run_id", "left")
+    periods = rows.groupBy(*PERIOD).agg(F.max("_whole_sent").alias("_period_sent"))
+    sent = F.coalesce(F.col("inserted_on") <= F.greatest("_run_sent", "_period_sent"), F.lit(False))
+    records = rows.drop("_whole_sent").join(periods, PERIOD).withColumn("_sent", sent).groupBy(*PERIOD, "report_record_id").agg(
+        F.max_by(F.struct("report_run_id", "inserted_on", "total_sales", "_sent"), F.struct("inserted_on", "report_run_id")).alias("_last"),
+        F.bool_or("_sent").alias("sent_before"))
+    return records.where(~F.col("_last._sent")).select(*PERIOD, "report_record_id", "_last.report_run_id", "_last.inserted_on",
+                                                       "_last.total_sales", "sent_before")
+
+
+def uncovered_spans(files: DataFrame, dataset: list[str]) -> DataFrame:
+    """Stretches between the first and the last loaded extract of a dataset that no loaded extract covers.
+
+    ``files`` has extract_begin, extract_end (exclusive), loaded and data_file.
+    ``waiting_files`` counts the files not loaded yet whose extracts share time
+    with the gap; the two meet by calendar day, so only near ones are compared.
+    """
+    spans = files.where("extract_end > extract_begin").withColumn("_loaded", F.coalesce("loaded", F.lit(False)))
+    loaded = spans.where("_loaded").groupBy(*dataset, "extract_begin").agg(F.max("extract_end").alias("extract_end"))
+    earlier = Window.partitionBy(*dataset).orderBy("extract_begin").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = loaded.withColumn("gap_start", F.max("extract_end").over(earlier)).where("gap_start < extract_begin") \
+        .select(*dataset, "gap_start", F.col("extract_begin").alias("gap_end"))
+
+    def by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.withColumn("_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+
+    waiting = spans.where("not _loaded").select(*dataset, "extract_begin", "extract_end", "data_file").distinct()
+    met = by_day(gaps, "gap_start", "gap_end").join(by_day(waiting, "extract_begin", "extract_end"), [*dataset, "_day"]) \
+        .where("extract_begin < gap_end and extract_end > gap_start")
+    counts = met.groupBy(*dataset, "gap_start").agg(F.count_distinct("data_file").alias("waiting_files"))
+    return gaps.join(counts, [*dataset, "gap_start"], "left").fillna(0, ["waiting_files"])

@@ -107,6 +107,29 @@ def export(spark: SparkSession, approvals: VersionedTable, corrections: DataFram
     return doc.orderBy("report_run_id", "section", "line").select("report_run_id", "file_name", "line")
 
 
+def correct_reports(spark: SparkSession, edits: DataFrame, decisions: DataFrame, corrections: VersionedTable,
+                    approvals: VersionedTable, snapshots: AppendTable, log: AppendTable, archive_root: str,
+                    spec: ReportSpec, clock: datetime) -> DataFrame:
+    """Submit, decide, apply and export in this order; return what became of each opened request.
+
+    Edits that name no opened request are ignored.  Every step starts from the
+    state that the one before stored, so a rerun appends and completes nothing twice.
+    """
+    opened = approvals.read().select(F.col("report_run_id").alias("request_id")).distinct()
+    submit(spark, edits.join(opened, "request_id", "left_semi"), snapshots.read(), corrections, approvals, spec)
+    decide(approvals, decisions)
+    stored = corrections.read()
+    appended = apply(approvals, stored, snapshots, spec.table + CORRECTIONS_SUFFIX).groupBy("report_run_id").agg(F.count("*").alias("appended_rows"))
+    files = export(spark, approvals, stored, log, archive_root, spec, clock).groupBy("report_run_id").agg(F.first("file_name").alias("exported_file"))
+    rows = stored.groupBy(F.col("request_id").alias("report_run_id")).agg(F.count("*").alias("correction_rows"))
+    requests = approvals.read()
+    state = F.when(F.col("deleted"), "REJECTED").otherwise(corr.request_state(requests)).alias("state")
+    out = requests.select("report_run_id", state)
+    for found in (rows, appended, files):
+        out = out.join(found, "report_run_id", "left")
+    return out.fillna(0, ["correction_rows", "appended_rows"])
+
+
 def export_contact_list(persons: DataFrame, path: str | None, history: AppendTable | None, list_name: str,
                         clock: datetime) -> DataFrame:
     """Write the contact CSV (lower-case header, written even when empty) and record history."""

@@ -62,6 +62,7 @@ CASES = {
     "decide_approvals": (corrections.decide_approvals, corrections.DECIDE_APPROVALS_SQL),
     "approval_queue": (corrections.approval_queue, corrections.APPROVAL_QUEUE_SQL),
     "match_report_specs": (corrections.match_report_specs, corrections.MATCH_REPORT_SPECS_SQL),
+    "correct_reports": (corrections.correct_reports, corrections.CORRECT_REPORTS_SQL),
     "lookup_obfuscated_ids": (corrections.lookup_obfuscated_ids, corrections.LOOKUP_OBFUSCATED_IDS_SQL),
     "export_contact_list": (corrections.export_contact_list, corrections.EXPORT_CONTACT_LIST_SQL),
     "edit_code_map": (corrections.edit_code_map, corrections.EDIT_CODE_MAP_SQL),
@@ -93,6 +94,8 @@ CASES = {
     "run_due_reports": (report_runs.run_due_reports, report_runs.RUN_DUE_REPORTS_SQL),
     "stale_report_periods": (reconciliation.stale_report_periods, reconciliation.STALE_REPORT_PERIODS_SQL),
     "reconcile_target": (reconciliation.reconcile_target, reconciliation.RECONCILE_TARGET_SQL),
+    "unsent_report_rows": (reconciliation.unsent_report_rows, reconciliation.UNSENT_REPORT_ROWS_SQL),
+    "extract_gaps": (reconciliation.extract_gaps, reconciliation.EXTRACT_GAPS_SQL),
     "export_delivery_lag": (snapshots.export_delivery_lag, snapshots.EXPORT_DELIVERY_LAG_SQL),
 }
 
