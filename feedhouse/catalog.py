@@ -1,4 +1,4 @@
-"""Reading the input tables of a folder by name."""
+"""Reading the input tables of a folder by name, and creating tables in the session's catalog."""
 
 from __future__ import annotations
 
@@ -18,3 +18,17 @@ def register_views(spark: SparkSession, folder: str, names) -> None:
     """Expose tables of ``folder`` as temporary views named after them."""
     for name in names:
         read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
+def create_table(rows: DataFrame, database: str, table: str, location: str) -> bool:
+    """Create a catalog table with ``rows``, and its database if there is none; a table that exists stays as it is.
+
+    The files lie below ``location``.  Returns whether the table is new.
+    """
+    spark, name = rows.sparkSession, f"`{database}`.`{table}`"
+    escaped = location.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{escaped}'")
+    if spark.catalog.tableExists(name):
+        return False
+    rows.write.format("parquet").option("path", f"{location.rstrip('/')}/{table}").saveAsTable(name)
+    return True

@@ -149,13 +149,15 @@ def code_map(ids: DataFrame) -> DataFrame:
 
 
 def edit_code_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The product-code map after removals (codes ending 0) and REFERRAL additions."""
+    """The saved product-code map after removals (codes ending 0) and REFERRAL additions."""
     ids = read_table(spark, folder, "id_map")
-    current = code_map(ids)
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'code-map')}/code_map", code_map(ids))
+    current = table.read()
     removals = current.where(F.col("product_code").endswith("0"))
     additions = ids.where(F.col("id_type") == "REFERRAL").select(
         F.upper(F.trim("recipient_id")).alias("manufacturer"), F.col("obfuscated_id").alias("product_code"))
-    return lookups.apply_map_edits(current, removals, additions, ["manufacturer", "product_code"])
+    table.replace(lookups.apply_map_edits(current, removals, additions, ["manufacturer", "product_code"]))
+    return table.read()
 
 
 DECIDE_APPROVALS_SQL = """

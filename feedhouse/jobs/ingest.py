@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.catalog import read_table
+from feedhouse.catalog import create_table, read_table
 from feedhouse.datasets import EVENT_DATASETS, EVENT_FIELDS
 from feedhouse.functions.text import compact_timestamp, plain_decimal
 from feedhouse.operators import ledger as led
@@ -22,7 +22,7 @@ from feedhouse.operators import loads
 from feedhouse.plans import ingest as plan
 from feedhouse.plans import settings_ingest as settings
 from feedhouse.plans.partitioned import PartitionedTable
-from feedhouse.plans.store import AppendTable, TableStore, VersionedTable
+from feedhouse.plans.store import AppendTable, VersionedTable
 from feedhouse.session import new_work_dir
 
 CLOCK = datetime(2025, 1, 2, 0, 0, 0)
@@ -44,12 +44,13 @@ def target(spark, folder) -> DataFrame:
 
 
 def load_create(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the target from the batch's columns plus audit columns, then load it."""
-    batch = load_batch(spark, folder)
-    table = TableStore(spark, f"{new_work_dir(spark, 'create')}/feeds/event_store")
-    table.create(loads.stamp_inserts(batch, EVENT_FIELDS, CLOCK, F.col("file_name")))
-    cols = loads.created_columns(table.read(), list(table.read().columns))[:len(EVENT_FIELDS) + 4]
-    return spark.createDataFrame(cols, "position int, column_name string, data_type string")
+    """Create the target in the catalog from the batch's columns plus audit columns, and load the batch into it."""
+    work = new_work_dir(spark, "create")
+    database = f"feeds_{work.rsplit('-', 1)[-1]}"
+    create_table(loads.stamp_inserts(load_batch(spark, folder), EVENT_FIELDS, CLOCK, F.col("file_name")), database, "event_store", f"{work}/feeds")
+    columns = spark.table(f"`{database}`.`event_store`").schema.fields
+    return spark.createDataFrame([(i, c.name, c.dataType.simpleString()) for i, c in enumerate(columns, 1)],
+                                 "position int, column_name string, data_type string")
 
 
 def load_append(spark: SparkSession, folder: str) -> DataFrame:
