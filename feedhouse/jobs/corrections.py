@@ -12,6 +12,7 @@ from feedhouse.operators import corrections as corr
 from feedhouse.operators import lookups
 from feedhouse.operators.snapshots import positions
 from feedhouse.plans import corrections as flow
+from feedhouse.plans import id_maps
 from feedhouse.plans.reporting import SNAPSHOT_SCHEMA, EXPORT_LOG_SCHEMA, ReportSpec
 from feedhouse.plans.store import AppendTable, VersionedTable
 from feedhouse.session import new_work_dir
@@ -123,6 +124,13 @@ def lookup_obfuscated_ids(spark: SparkSession, folder: str) -> DataFrame:
         "recipient_id", "id_type", "obfuscated_id", "original_id")
 
 
+def obfuscate_new_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Obfuscated ids of all known ids and all orders for every recipient; new ones are added to the map."""
+    table = AppendTable(spark, f"{new_work_dir(spark, 'id-map')}/id_map", read_table(spark, folder, "id_map"))
+    orders = read_table(spark, folder, "order_facts").select(F.lit("ORDER").alias("id_type"), F.col("order_id").cast("string").alias("original_id"))
+    return id_maps.obfuscate_new_ids(table, orders)
+
+
 def contact_persons(ids: DataFrame, recipient: str) -> DataFrame:
     return (ids.where((F.col("id_type") == "MEMBER") & (F.upper(F.trim("recipient_id")) == recipient)
                       & F.col("original_id").isNotNull())
