@@ -67,4 +67,5 @@ def read_tar_members_by_prefix(spark: SparkSession, paths, columns: list[str], p
     everything = read_tar_members(spark, paths, columns, "", suffix, sep, skip)
     p = prefixes.select(F.col(prefixes.columns[0]).alias("_prefix")).distinct()
     stems = everything.withColumn("_stem", F.regexp_extract("member", r"^(.*)_data_", 1))
-    return stems.join(p, stems["_stem"] == p["_prefix"], "left_semi").drop("_stem")
+    # There are few prefixes, and all rows of one would otherwise meet in one task.
+    return stems.join(F.broadcast(p), stems["_stem"] == p["_prefix"], "left_semi").drop("_stem")

@@ -225,3 +225,20 @@ def test_correction_cycle(spark, data_dir, tmp_path, monkeypatch):
     assert log.read().where(F.col("corrected_date").isNotNull()).count() >= n_req
     assert approvals.read().where(F.col("completed_on").isNull()).count() == 0
     assert flow.export(spark, approvals, corrections.read(), log, None, spec, datetime(2025, 1, 1)).count() == 0
+
+
+def test_archive_members_of_one_prefix_stay_in_their_tasks(spark, tmp_path):
+    import io
+    import tarfile
+
+    from feedhouse.sources.archives import read_tar_members_by_prefix
+    with tarfile.open(tmp_path / "A_1.tar", "w") as tar:
+        for name in "A_X_data_1.csv", "A_Y_data_1.csv":
+            info, text = tarfile.TarInfo(name), b"a\n1\n2\n"
+            info.size = len(text)
+            tar.addfile(info, io.BytesIO(text))
+    prefixes = spark.createDataFrame([("A_X",), ("A_X",)], "stem string")
+    rows = read_tar_members_by_prefix(spark, [f"file://{tmp_path}/A_1.tar"], ["a"], prefixes)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_stem" not in plan
+    assert sorted(tuple(r) for r in rows.collect()) == [("A_1.tar", "A_X_data_1.csv", "1"), ("A_1.tar", "A_X_data_1.csv", "2")]
