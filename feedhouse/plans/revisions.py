@@ -37,14 +37,14 @@ def withdraw_files(lines: DataFrame, chosen: Column, target: VersionedTable, wit
 def release_quarantine(lines: DataFrame, new_rules, target: VersionedTable, released: AppendTable) -> DataFrame:
     """Load quarantined lines that pass ``new_rules`` and are not outdated; return every line still in quarantine before.
 
-    A line without a record id is added as a row of its own.
+    A line without a record id is added as a row of its own.  The result stays
+    cached, so that the lines are not checked again for it.
     """
     key = [*VERSION, "line_number"]
-    judged = history.rechecked_lines(lines, new_rules).join(released.read(), key, "left_anti")
-    out = judged.where("outcome <> 'FAILED'").select(*key, "outcome", *RECORD, *FIELDS).persist()
+    judged = history.rechecked_lines(lines, new_rules).join(released.read(), key, "left_anti").persist()
+    out = judged.where("outcome <> 'FAILED'").select(*key, "outcome", *RECORD, *FIELDS)
     if not out.isEmpty():
         rows, current = out.where("outcome = 'LOADED'").select(*RECORD, *FIELDS), target.read()
         target.replace(current.join(rows.select(*RECORD), RECORD, "left_anti").unionByName(rows.select(*current.columns)))
         released.append(out.select(*key))
-    out.unpersist()
     return judged

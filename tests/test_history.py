@@ -139,5 +139,6 @@ def test_reruns_withdraw_and_release_nothing(spark, data_dir, tmp_path):
     released = AppendTable(spark, f"file://{tmp_path}/released", schema=revisions.RELEASED_SCHEMA)
     first = revisions.release_quarantine(lines, jobs.RULES_WITHOUT_AMOUNT, table, released)
     assert first.where("outcome = 'LOADED'").count() > 0 and table.current_version() == 1
+    assert first.storageLevel.useMemory  # lines are not checked again to read the result
     again = revisions.release_quarantine(lines, jobs.RULES_WITHOUT_AMOUNT, table, released)
     assert {r.outcome for r in again.collect()} == {"FAILED"} and table.current_version() == 1
