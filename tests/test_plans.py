@@ -1,6 +1,10 @@
 """Physical plans: filters reach the scan, columns are pruned, core work stays in the JVM."""
 
+from datetime import datetime
+
+from feedhouse.datasets import EVENT_FIELDS
 from feedhouse.jobs import ingest, ledger, quality, reporting
+from feedhouse.plans import ingest as plan
 
 
 def plan_text(spark, df) -> str:
@@ -33,3 +37,25 @@ def test_dedupe_combines_before_the_shuffle(spark, data_dir):
     text = plan_text(spark, quality.dedupe_rows(spark, f"{data_dir}/sf0.01"))
     assert "partial_min(line_number" in text and "partial_count" in text
     assert "Exchange" in text
+
+
+def test_lines_are_checked_without_sorting_them_or_shuffling_other_files(spark):
+    # Lines made up for the test: two deliveries of a file within two seconds, and another file.
+    times = [datetime(2024, 3, 1, 12, 0, 0, 999999), datetime(2024, 3, 1, 12, 0, 1)]
+    rows = [(name, at, n, 6, "1", "A", f"text {n}", "ACCT-0000001", "5.00", "x") for name in ("a.dat", "b.dat") for at in times for n in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "file_name string, file_modified timestamp_ntz, line_number bigint, field_count int, "
+                                  + ", ".join(f"{c} string" for c in EVENT_FIELDS))
+    files = spark.createDataFrame([("r", "a.dat", times[0].replace(microsecond=0), 1), ("s", "b.dat", times[0], 2)],
+                                  "record_id string, data_file string, data_modified timestamp_ntz, sequence_number bigint")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)
+    try:
+        checked = plan.check_file_lines(plan.lines_of_files(lines, files))
+        text = plan_text(spark, checked)
+        found = sorted((r.record_id, r.file_modified, r.line_number, r.passed, tuple(r.failed_checks)) for r in checked.collect())
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "SortAggregate" not in text
+    message = "event_time has values that do not match regex: ^[0-9]{14}$"
+    assert found == [("r", times[0], n, False, (message,)) for n in (2, 3)]
